@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookingflow.operators import momentum
+from bookingflow.operators import analytics, momentum, quality, snapshot
 from bookingflow.plans import gold, silver
 from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL, TOUR_OPERATOR, DatasetSpec
 from bookingflow.plans.workspace import new_run_dir
@@ -133,3 +133,185 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold change rule applied to route slices of the airports silver data."""
     return momentum.route_month_over_month(airports_silver(spark, tables_dir))
+
+
+# --- snapshot and reports over it ---------------------------------------------------
+
+
+
+def channel_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot.latest_slice_month_snapshot(channel_silver(spark, tables_dir))
+
+
+def latest_slice_month_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per slice and booking month, the most recently delivered channel row."""
+    return channel_snapshot(spark, tables_dir)
+
+
+def channel_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers, revenue and cancellations per channel and booking month."""
+    return analytics.channel_monthly_totals(channel_snapshot(spark, tables_dir))
+
+
+def revenue_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per booking month for all combinations of channel, product and airline."""
+    return analytics.revenue_rollup_cube(channel_snapshot(spark, tables_dir))
+
+
+def top_airlines_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five airlines with the highest revenue in each booking month."""
+    return analytics.top_airlines_per_month(channel_snapshot(spark, tables_dir), 5)
+
+
+def cancellation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of gross revenue cancelled per channel and booking month."""
+    return analytics.cancellation_share(channel_snapshot(spark, tables_dir))
+
+
+def booking_lead_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, passengers and revenue by product and booking lead in months."""
+    return analytics.booking_lead_time_profile(channel_snapshot(spark, tables_dir))
+
+
+def year_over_year_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel revenue per month against the same month a year earlier."""
+    return analytics.year_over_year_revenue(channel_snapshot(spark, tables_dir))
+
+
+def rolling_three_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing three-month channel revenue."""
+    return analytics.rolling_three_month_revenue(channel_snapshot(spark, tables_dir))
+
+
+def revenue_per_passenger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average revenue per passenger by product and booking month."""
+    return analytics.revenue_per_passenger(channel_snapshot(spark, tables_dir))
+
+
+def route_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers and revenue per route and booking month."""
+    return analytics.route_revenue_totals(airports_silver(spark, tables_dir))
+
+
+def top_routes_per_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tour operator's three busiest routes by passengers."""
+    return analytics.top_routes_per_operator(airports_silver(spark, tables_dir), 3)
+
+
+def brand_share_within_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's share of its group's revenue per booking month."""
+    return analytics.brand_share_within_group(operator_silver(spark, tables_dir))
+
+
+def monthly_dataset_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers and revenue per booking month as each of the three datasets reports them."""
+    return analytics.monthly_dataset_totals(
+        channel_silver(spark, tables_dir), airports_silver(spark, tables_dir), operator_silver(spark, tables_dir)
+    )
+
+
+def calendar_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change against the calendar previous booking month on the snapshot."""
+    return analytics.calendar_month_over_month(channel_snapshot(spark, tables_dir))
+
+
+def dense_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free monthly revenue series per slice."""
+    return analytics.dense_monthly_series(channel_snapshot(spark, tables_dir))
+
+
+def slice_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking months missing inside each slice's span."""
+    return analytics.slice_month_gaps(channel_silver(spark, tables_dir))
+
+
+# --- quality ------------------------------------------------------------------------
+
+BRONZE_TABLES = {"Vertriebskanal": "channel_rows", "Airports": "route_rows", "Reiseveranstalter": "operator_rows"}
+
+
+def fill_and_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver channel rows with missing keys and figures filled and flagged."""
+    return quality.fill_and_flag(channel_silver(spark, tables_dir))
+
+
+def limit_text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver channel rows with over-long keys cut to 100 characters and flagged."""
+    return quality.limit_text_length(channel_silver(spark, tables_dir), 100)
+
+
+def require_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The critical-column report of the three bronze tables. The pipeline step
+    :func:`bookingflow.operators.quality.require_critical` fails a run on it."""
+    out = None
+    for table, cols in quality.CRITICAL_COLUMNS.items():
+        rep = quality.critical_report(table, read_table(spark, tables_dir, table), cols + quality.CRITICAL_FOR_ALL)
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept, quarantine or drop decision per sales-channel delivery."""
+    bronze = channel_bronze(spark, tables_dir)
+    bad = quality.bad_row(["Vertriebskanal", "Fluggesellschaft"], ["Personenanzahl", "erloeswert_tsd_eur_raw"])
+    return quality.quality_gate(bronze, bad).select(
+        "input_file", "ingestion_date", "rows", "bad_rows", "bad_share", "decision"
+    )
+
+
+def duplicate_slice_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slices and booking months delivered more than once."""
+    return quality.duplicate_slice_months(channel_silver(spark, tables_dir))
+
+
+def repeated_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows per delivered file of each bronze table."""
+    out = None
+    for table in BRONZE_TABLES.values():
+        rep = quality.repeated_row_report(table, read_table(spark, tables_dir, table))
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def invalid_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid month texts per bronze table and column."""
+    out = None
+    for table in BRONZE_TABLES.values():
+        rep = quality.invalid_month_report(table, read_table(spark, tables_dir, table))
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def travel_before_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per booking month whose travel month is earlier."""
+    return quality.travel_before_booking(channel_silver(spark, tables_dir))
+
+
+def sign_mismatch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per delivery whose passengers and revenue have opposite signs."""
+    return quality.sign_mismatch_rows(channel_silver(spark, tables_dir))
+
+
+def late_row_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of late-reported rows per sales-channel delivery."""
+    return quality.late_row_share(channel_silver(spark, tables_dir)).select(
+        "input_file", "ingestion_date", "rows", "late_rows", "future_rows", "late_share"
+    )
+
+
+def _all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = None
+    for dataset, table in BRONZE_TABLES.items():
+        d = quality.deliveries_of(read_table(spark, tables_dir, table), dataset)
+        out = d if out is None else out.unionByName(d)
+    return out
+
+
+def delivery_volume_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery's row count against the dataset's previous delivery."""
+    return quality.delivery_volume_change(_all_deliveries(spark, tables_dir))
+
+
+def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery months with no or several deliveries per dataset."""
+    return quality.missing_deliveries(_all_deliveries(spark, tables_dir))
