@@ -12,10 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookingflow.operators import analytics, momentum, quality, snapshot
-from bookingflow.plans import gold, silver
+from bookingflow.operators import analytics, landing_reports, momentum, quality, snapshot
+from bookingflow.plans import gold, pipeline, silver
 from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL, TOUR_OPERATOR, DatasetSpec
 from bookingflow.plans.workspace import new_run_dir
+from bookingflow.sources import landing as landing_source
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -315,3 +316,104 @@ def delivery_volume_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery months with no or several deliveries per dataset."""
     return quality.missing_deliveries(_all_deliveries(spark, tables_dir))
+
+
+# --- landing zone -------------------------------------------------------------------
+
+
+def landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_files")
+
+
+def _landed(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
+    """The landing zone, with each file written to its path under a fresh run folder."""
+    root = new_run_dir(spark, name)
+    zone = landing_zone(spark, tables_dir)
+    landing_source.land_files(zone, f"{root}/landing").count()
+    return zone, root
+
+
+def validate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, charset and emptiness status of every landing file."""
+    zone, _ = _landed(spark, tables_dir, "validate")
+    return landing_source.validate_deliveries(zone)
+
+
+def parse_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every valid landing file with its field count."""
+    ok, records = pipeline.parse_landing(landing_zone(spark, tables_dir))
+    return records.select("file_id", "record_no", "fields", "n_fields", "header_fields")
+
+
+def _latest_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return pipeline.parse_landing(landing_source.latest_arrivals(landing_zone(spark, tables_dir)))
+
+
+def quarantine_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed records of the landing zone with their raw text and lineage."""
+    _, records = _latest_records(spark, tables_dir)
+    return landing_source.quarantine_rows(records).select("ingestion_date", "input_file", "raw_record")
+
+
+def delivery_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good and malformed records per ingested file."""
+    ok, records = _latest_records(spark, tables_dir)
+    return landing_source.delivery_row_counts(records, ok)
+
+
+def malformed_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed records per ingested file with too few and too many fields."""
+    _, records = _latest_records(spark, tables_dir)
+    return landing_reports.malformed_reason_counts(records)
+
+
+def _ok_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_reports.file_headers(landing_source.ok_files(landing_zone(spark, tables_dir)))
+
+
+def normalize_delivery_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered header name with its snake-cased column name."""
+    return landing_reports.normalize_delivery_headers(_ok_headers(spark, tables_dir))
+
+
+def locate_revenue_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue column each header rule picks, per valid file."""
+    return landing_reports.locate_revenue_column(_ok_headers(spark, tables_dir))
+
+
+def check_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, extra and reordered columns per delivery of a known dataset."""
+    return landing_reports.check_schema_drift(_ok_headers(spark, tables_dir))
+
+
+def identical_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals whose bytes equal an earlier arrival's."""
+    return landing_reports.identical_deliveries(landing_zone(spark, tables_dir))
+
+
+def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records added and removed by each redelivery of a path."""
+    ok, records = pipeline.parse_landing(landing_zone(spark, tables_dir))
+    return landing_reports.redelivery_diff(records, ok)
+
+
+def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands every valid delivery into bronze (and the quarantine) and returns the bronze
+    rows written."""
+    zone, root = _landed(spark, tables_dir, "ingest")
+    bronze = pipeline.ingest_bronze(spark, zone, pipeline.Layout(root))
+    return bronze.select("ingestion_date", "input_file", "fields")
+
+
+def run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of running every valid landing file, in arrival order, through the
+    pipeline entry point; the tables are written by a bulk backfill of the same files."""
+    zone, root = _landed(spark, tables_dir, "runs")
+    pipeline.backfill(spark, zone, pipeline.Layout(root), today())
+    return pipeline.run_report(spark, zone)
+
+
+def backfill_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reprocesses the whole landing zone and returns the silver sales-channel table."""
+    zone, root = _landed(spark, tables_dir, "backfill")
+    return pipeline.backfill(spark, zone, pipeline.Layout(root), today())
