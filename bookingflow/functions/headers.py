@@ -124,13 +124,10 @@ def channel_revenue_header_col(names: Column) -> Column:
     """Column version of :func:`channel_revenue_header`: returns the position-aligned
     element of ``names`` whose snake-cased form matches."""
     idx = F.sequence(F.lit(0), F.size(names) - 1)
-    hits = []
-    for mark in CHANNEL_REVENUE_MARKS:
-        hits.append(
-            F.get(
-                F.filter(idx, lambda i, m=mark: normalize_header_col(F.get(names, i)).contains(m)),
-                0,
-            )
-        )
+
+    def matches(mark: str):
+        return lambda i: normalize_header_col(F.get(names, i)).contains(mark)
+
+    hits = [F.get(F.filter(idx, matches(mark)), 0) for mark in CHANNEL_REVENUE_MARKS]
     pos = F.coalesce(*hits)
     return F.when(pos.isNotNull(), F.get(names, pos))

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookingflow.operators import analytics, landing_reports, momentum, quality, snapshot
+from bookingflow.operators import analytics, entities, graph, landing_reports, momentum, quality, sketches, snapshot, timeseries
 from bookingflow.plans import gold, pipeline, silver
 from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL, TOUR_OPERATOR, DatasetSpec
 from bookingflow.plans.workspace import new_run_dir
@@ -417,3 +417,102 @@ def backfill_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reprocesses the whole landing zone and returns the silver sales-channel table."""
     zone, root = _landed(spark, tables_dir, "backfill")
     return pipeline.backfill(spark, zone, pipeline.Layout(root), today())
+
+
+# --- entities, networks, sketches and series ----------------------------------------
+
+KEY_COLUMNS = {
+    "channel_rows": ["Vertriebskanal", "Produkttyp", "Fluggesellschaft"],
+    "route_rows": ["Reiseveranstalter_X_Trad", "Abflughafen", "Zielflughafen"],
+    "operator_rows": ["Reiseveranstalter_Konzern_Ebene", "Reiseveranstalter_Marken_Ebene"],
+}
+
+
+def repair_mojibake_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values whose UTF-8 text was read as Latin-1, with the repaired spelling."""
+    out = None
+    for table, cols in KEY_COLUMNS.items():
+        rep = entities.mojibake_report(table, read_table(spark, tables_dir, table), cols)
+        out = rep if out is None else out.unionByName(rep)
+    return out
+
+
+def canonicalize_key_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline spellings grouped into entities with a canonical spelling."""
+    return entities.canonicalize_spellings(channel_bronze(spark, tables_dir), "Fluggesellschaft")
+
+
+def _route_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ap = airports_silver(spark, tables_dir)
+    return ap.filter(ap["abflughafen"].isNotNull() & ap["zielflughafen"].isNotNull())
+
+
+def route_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of airports linked by any delivered route."""
+    from pyspark.sql import functions as F
+
+    comps = graph.connected_components(_route_edges(spark, tables_dir), "abflughafen", "zielflughafen")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comps.join(sizes, "component").select(F.col("node").alias("airport"), "component", "component_size")
+
+
+def airport_hub_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports ranked by a passenger-weighted random-walk score over the route network."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = _route_edges(spark, tables_dir)
+    pax = F.col("personenanzahl_num")
+    rows = rows.filter((pax > 0) & ~F.isnan(pax))
+    scores = graph.weighted_pagerank(rows, "abflughafen", "zielflughafen", "personenanzahl_num")
+    w = Window.orderBy(F.col("score").desc(), F.col("node").asc())
+    return scores.select(F.col("node").alias("airport"), "score", F.row_number().over(w).alias("rank"))
+
+
+def approx_distinct_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct slices per booking month."""
+    return sketches.approx_distinct_slices(channel_silver(spark, tables_dir))
+
+
+def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate revenue median, 90th and 99th percentile per channel."""
+    return sketches.approx_revenue_quantiles(channel_silver(spark, tables_dir))
+
+
+def heavy_hitter_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airlines with at least one percent of all sales-channel rows."""
+    return sketches.heavy_hitters(channel_silver(spark, tables_dir), "fluggesellschaft", 0.01)
+
+
+def stratified_row_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A one-percent sample of the sales-channel silver rows per channel (seed 42)."""
+    return sketches.stratified_sample(channel_silver(spark, tables_dir), 0.01, 42)
+
+
+def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_channel_revenue(channel_snapshot(spark, tables_dir))
+
+
+def revenue_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel months whose revenue deviates strongly by a robust z-score."""
+    return timeseries.revenue_anomaly_flags(_monthly(spark, tables_dir))
+
+
+def cancellation_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trend of the cancellation share per channel."""
+    return timeseries.cancellation_trend(analytics.cancellation_share(channel_snapshot(spark, tables_dir)))
+
+
+def seasonality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal revenue index per product and calendar month."""
+    return timeseries.seasonality_profile(channel_snapshot(spark, tables_dir))
+
+
+def seasonal_naive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next three months' channel revenue, repeating the same months a year earlier."""
+    return timeseries.seasonal_naive_forecast(_monthly(spark, tables_dir), 3)
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend-plus-season forecast of the next six months' channel revenue."""
+    return timeseries.revenue_forecast(_monthly(spark, tables_dir), 6)
