@@ -516,3 +516,35 @@ def seasonal_naive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend-plus-season forecast of the next six months' channel revenue."""
     return timeseries.revenue_forecast(_monthly(spark, tables_dir), 6)
+
+
+def number_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each parsing rule makes of every distinct delivered number text."""
+    return quality.number_parse_audit({t: read_table(spark, tables_dir, t) for t in BRONZE_TABLES.values()})
+
+
+def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date, the sales-channel row counts of the written bronze, silver and
+    gold tables."""
+    root = new_run_dir(spark, "reconcile")
+    silver_path = f"{root}/silver/{SALES_CHANNEL.table}"
+    gold_path = f"{root}/gold/{gold.GOLD_TABLE}"
+    bronze = channel_bronze(spark, tables_dir)
+    silver.write_silver(spark, silver.silver_sales_channel(bronze), silver_path)
+    history = gold.read_history(spark, silver_path)
+    built = gold.build_gold(spark, history, gold_path, today())
+    return quality.layer_reconciliation(bronze, history, built.table)
+
+
+def star_schema_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the channel snapshot as dimension tables and a fact table partitioned by
+    booking month, and returns the fact table."""
+    from bookingflow.operators import star
+    from bookingflow.sources.sinks import overwrite_partitions
+
+    root = new_run_dir(spark, "star")
+    dims, fact = star.star_schema(channel_snapshot(spark, tables_dir))
+    for name, d in dims.items():
+        d.write.mode("overwrite").parquet(f"{root}/{name}")
+    overwrite_partitions(fact, f"{root}/fact_booking", "buchungsmonat")
+    return spark.read.schema(fact.schema).parquet(f"{root}/fact_booking").select(*fact.columns)

@@ -258,3 +258,41 @@ def key_null_check(keys: Mapping[str, str]) -> Column:
     for k in keys:
         cond = cond | F.col(k).isNull()
     return cond
+
+
+def number_parse_audit(tables: Mapping[str, DataFrame], columns: Sequence[str] = ("Personenanzahl", "erloeswert_tsd_eur_raw")) -> DataFrame:
+    """For every distinct delivered number text: occurrences, what each parsing rule
+    makes of it and whether the validity check calls it bad. Texts are counted first
+    (partial aggregation) and each distinct text is parsed once."""
+    from bookingflow.functions.numbers import parse_decimal, parse_double
+
+    long = None
+    for df in tables.values():
+        pairs = F.array(*[F.col(f"`{c}`") for c in columns if c in df.columns])
+        part = df.select(F.explode(pairs).alias("raw")).filter(F.col("raw").isNotNull())
+        long = part if long is None else long.unionByName(part)
+    counted = long.groupBy("raw").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.select(
+        "raw",
+        "occurrences",
+        parse_decimal("raw", 18, 2).alias("as_dec2"),
+        parse_decimal("raw", 18, 3).alias("as_dec3"),
+        parse_double("raw").alias("as_double"),
+        is_bad_number("raw").alias("is_bad"),
+    )
+
+
+def layer_reconciliation(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per delivery date: rows in bronze, silver and gold (gold rows counted through
+    their ``input_file``), and whether all three agree."""
+    files = bronze.groupBy("ingestion_date", "input_file").agg(F.count(F.lit(1)).alias("_b"))
+    s = silver.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("silver_rows"))
+    g = gold.groupBy("input_file").agg(F.count(F.lit(1)).alias("_g"))
+    per_file = files.join(g, "input_file", "left")
+    per_date = per_file.groupBy("ingestion_date").agg(
+        F.sum("_b").alias("bronze_rows"), F.coalesce(F.sum("_g"), F.lit(0)).cast("long").alias("gold_rows")
+    )
+    j = per_date.join(s, "ingestion_date", "left").select(
+        "ingestion_date", "bronze_rows", F.coalesce("silver_rows", F.lit(0)).cast("long").alias("silver_rows"), "gold_rows"
+    )
+    return j.select("*", ((F.col("bronze_rows") == F.col("silver_rows")) & (F.col("silver_rows") == F.col("gold_rows"))).alias("match"))

@@ -315,3 +315,19 @@ def land_files(landing: DataFrame, root: str) -> DataFrame:
             yield pd.DataFrame(out, columns=["file_id", "landed"])
 
     return latest_arrivals(landing).select("file_id", "path", "content").mapInPandas(write, "file_id long, landed string")
+
+
+def with_record_counts(rated: DataFrame) -> DataFrame:
+    """Adds ``ok_rows`` and ``err_rows`` to rated files from array expressions on each
+    file's text, without exploding records (usable inside a streaming aggregation)."""
+    recs = F.filter(F.regexp_extract_all(F.col("text"), F.lit(RECORD_PATTERN), 0), lambda r: ~r.rlike(BLANK_LINE))
+    n_header = F.size(F.regexp_extract_all(F.get(recs, 0), F.lit(FIELD_PATTERN), 0))
+    sizes = F.transform(F.filter(recs, lambda r, i: i > 0), lambda r: F.size(F.regexp_extract_all(r, F.lit(FIELD_PATTERN), 0)))
+    ok = F.size(F.filter(sizes, lambda n: n == n_header))
+    bad = F.size(F.filter(sizes, lambda n: n != n_header))
+    is_ok = F.col("status") == "ok"
+    return rated.select(
+        "*",
+        F.when(is_ok, ok).otherwise(0).cast("long").alias("ok_rows"),
+        F.when(is_ok, bad).otherwise(0).cast("long").alias("err_rows"),
+    )
