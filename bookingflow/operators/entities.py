@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
@@ -27,10 +26,16 @@ def mojibake_report(table_name: str, bronze: DataFrame, columns: Sequence[str])
     return fixed.select(F.lit(table_name).alias("table_name"), "column_name", "raw", "repaired", "occurrences")
 
 
-@F.pandas_udf("string")
-def _nfc_lower(values: pd.Series) -> pd.Series:
-    """Outer white space removed, Unicode NFC, lower case."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip()).lower())
+def _nfc_lower(c):
+    """Outer white space removed, Unicode NFC, lower case: a vectorised Python helper
+    (Spark has no NFC function), defined here so it ships to workers by value."""
+
+    def normal(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip()).lower())
+
+    return F.pandas_udf(normal, "string")(c)
 
 
 def _delete_at(s, i):

@@ -86,13 +86,12 @@ def previous_in_order(
     group, segment, within = list(group), list(segment), list(within)
     gkeys = [f"_g{i}" for i in range(len(group))]
     skeys = [f"_s{i}" for i in range(len(segment))]
-    keyed = df.select(
+    # 1. Merge exact repeats (combined map-side before the shuffle), then add the keys.
+    merged = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    merged = merged.select(
         "*", *[encoded_key(c).alias(k) for c, k in zip(group, gkeys)], *[encoded_key(c).alias(k) for c, k in zip(segment, skeys)]
     )
 
-    # 1. Merge exact repeats (combined map-side before the shuffle).
-    merged = keyed.groupBy(*[F.col(f"`{c}`") for c in keyed.columns]).agg(F.count(F.lit(1)).alias("_copies"))
-
     # 2. Lag inside each segment.
     w_seg = Window.partitionBy(*gkeys, *skeys).orderBy(*[F.col(c).asc_nulls_first() for c in within])
     ranked = merged.select(
@@ -101,7 +100,7 @@ def previous_in_order(
 
     # 3. One summary row per segment holding its last value, lagged across segments.
     last_key = F.struct(*[F.col(c) for c in within])
-    summary = keyed.groupBy(*gkeys, *skeys).agg(F.max_by(F.col(value), last_key).alias("_seg_last"))
+    summary = merged.groupBy(*gkeys, *skeys).agg(F.max_by(F.col(value), last_key).alias("_seg_last"))
     w_sum = Window.partitionBy(*gkeys).orderBy(*skeys)
     summary = summary.select(*gkeys, *skeys, F.lag("_seg_last").over(w_sum).alias("_seg_prev"))
 
