@@ -89,7 +89,7 @@ def intake_batch(batch: DataFrame, batch_id: int, layout: Layout, landing_root:
     w = Window.partitionBy("path").orderBy("arrived_at", "file_id")
     first = batch.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
     try:
-        seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("path")
+        seen = spark.read.schema("path string, batch_id bigint").parquet(seen_path).filter(F.col("batch_id") < batch_id).select("path")
         first = first.join(seen, "path", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
@@ -117,4 +117,5 @@ def start_ingest_new_deliveries(
 
 
 def read_intake_log(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(f"{layout.root}/intake_log").select("file_id", "path", "dataset", "ingestion_date", "ok_rows", "err_rows")
+    schema = "file_id bigint, path string, dataset string, ingestion_date date, ok_rows bigint, err_rows bigint, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{layout.root}/intake_log").select("file_id", "path", "dataset", "ingestion_date", "ok_rows", "err_rows")
