@@ -92,7 +92,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def select_contract(df: DataFrame, columns: Iterable[str | Column]) -> DataFrame:
+def select_columns(df: DataFrame, columns: Iterable[str | Column]) -> DataFrame:
     """The closing select: keeps exactly these columns, in this order."""
     return df.select(*columns)
 

@@ -77,7 +77,6 @@ def canonicalize_spellings(df: DataFrame, column: str) -> DataFrame:
     """
     counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
     nodes = counts.select("raw", "rows", _nfc_lower(repair_mojibake("raw")).alias("normal")).filter(F.col("normal") != "")
-    nodes = nodes.checkpoint(eager=True) if _has_checkpoint_dir(df) else nodes
     forms = nodes.select("normal").distinct()
     comps = connected_components(spelling_links(forms))
     comp = comps.filter(F.col("node").startswith("n:")).select(F.expr("substring(node, 3)").alias("normal"), "component")
@@ -89,8 +88,3 @@ def canonicalize_spellings(df: DataFrame, column: str) -> DataFrame:
     sizes = tagged.groupBy("component").agg(F.count_distinct("raw").alias("component_size"))
     return tagged.join(canon, "component").join(sizes, "component").select("raw", "normal", "canonical", "component_size", "rows")
 
-
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    from bookingflow.plans.workspace import shared_dir
-
-    return bool(shared_dir(df.sparkSession))
