@@ -1,11 +1,9 @@
 """Graph algorithms over edge DataFrames: connected components and a weighted random
 walk score (PageRank).
 
-Both iterate joins and aggregations until they converge. Every few iterations the
-state is checkpointed to the session's checkpoint folder, which cuts the lineage so the
-plan stays small and a lost executor recomputes at most a few iterations. Edges are
-deduplicated first (partial aggregation), and a node with many edges is a skewed join
-key that adaptive execution splits.
+Both repeat joins and aggregations until they converge. Every round is written to the
+run's shared folder and read back, so no round is computed twice, plans stay small and a
+lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -13,39 +11,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingflow.plans.workspace import shared_dir
+from bookingflow.plans.workspace import written
 
-CHECKPOINT_EVERY = 4
 
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node`` and ``component``, the smallest node (in code-point order) of the node's
-    connected component; edge direction is ignored.
+    connected component; edge direction is ignored, an edge to itself adds its node.
 
-    Minimum-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    Alternating star rounds: every node first links its larger neighbours, then its
+    smaller ones, to the smallest node that it knows. The links become one star around
+    each component's smallest node after a number of rounds that grows with the
+    logarithm of a component's size. Rows with a null end are ignored.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _cut(both, 0)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = _cut(labels, 0)
-    for i in range(1, max_iterations + 1):
-        offers = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        nxt = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        nxt = _cut(nxt, i)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    pairs = written(
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct(),
+        "components",
+    )
+    links = pairs.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    before = None
+    while True:
+        links = written(_star_round(links), "components")
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = state
+    stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _star_round(links: DataFrame) -> DataFrame:
+    """Links larger neighbours, then smaller ones, to each node's smallest neighbour."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    large = (
+        both.join(least, "node")
+        .filter(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
+        .distinct()
+    )
+    least = large.groupBy("high").agg(F.min("low").alias("least"))
+    small = large.join(least, "high").filter(F.col("low") != F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return small.union(least.select("high", "least")).distinct()
 
 
 def weighted_pagerank(
@@ -55,31 +62,27 @@ def weighted_pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """``node`` and ``score``: the stationary distribution of a walk that follows an
     out-edge with probability proportional to its weight (with probability ``damping``)
     or jumps to a uniformly chosen node; a node without out-edges always jumps.
 
-    Power iteration until the L1 change of the scores is below ``tolerance``.
+    Power iteration until the L1 change of the scores is below ``tolerance``. The change
+    shrinks by ``damping`` or more in every round, so this ends.
     """
     w = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w"))
-    nodes = w.select(F.col("u").alias("node")).unionByName(w.select(F.col("v").alias("node"))).distinct()
-    nodes = _cut(nodes, 0)
-    n = nodes.count()
     out = w.groupBy("u").agg(F.sum("w").alias("_out"))
-    trans = w.join(out, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p"))
-    trans = _cut(trans, 0)
-    has_out = out.select(F.col("u").alias("node"), F.lit(True).alias("_has_out"))
-    rank = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    for i in range(1, max_iterations + 1):
-        dangling = rank.join(has_out, "node", "left").filter(F.col("_has_out").isNull()).agg(F.sum("score")).collect()[0][0] or 0.0
-        base = (1.0 - damping) / n + damping * dangling / n
-        flow = rank.join(trans, rank["node"] == trans["u"]).groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
-        nxt = nodes.join(flow, "node", "left").select("node", (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"))
-        nxt = _cut(nxt, i)
-        delta = nxt.join(rank.withColumnRenamed("score", "_old"), "node").agg(F.sum(F.abs(F.col("score") - F.col("_old")))).collect()[0][0]
-        rank = nxt
-        if delta is not None and delta < tolerance:
-            break
-    return rank
+    moves = written(w.join(out, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p")), "pagerank")
+    ends = moves.select(F.col("u").alias("node"), F.lit(True).alias("leaves")).union(moves.select("v", F.lit(False)))
+    nodes = written(ends.groupBy("node").agg(F.max("leaves").alias("leaves")), "pagerank")
+    n = nodes.count()
+    rank = nodes.select("node", "leaves", F.lit(1.0 / max(n, 1)).alias("score"), F.lit(None).cast("double").alias("change"))
+    stuck = nodes.filter(~F.col("leaves")).count() / max(n, 1)
+    while True:
+        base = (1.0 - damping) / max(n, 1) + damping * stuck / max(n, 1)
+        flow = rank.join(moves, rank["node"] == moves["u"]).groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
+        score = F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))
+        rank = written(rank.join(flow, "node", "left").select("node", "leaves", score.alias("score"), F.abs(score - F.col("score")).alias("change")), "pagerank")
+        change, stuck = rank.agg(F.sum("change"), F.coalesce(F.sum(F.when(~F.col("leaves"), F.col("score"))), F.lit(0.0))).first()
+        if (change or 0.0) < tolerance:
+            return rank.select("node", "score")
