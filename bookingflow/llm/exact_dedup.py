@@ -33,7 +33,7 @@ def _normal_bytes(text: str | None) -> bytes:
     return b" " * raw[:1].isspace() + b" ".join(words) + b" " * raw[-1:].isspace()
 
 
-def _merge_copies(id_type: str):
+def _merge_copies():
     """Map function: rows of one batch with equal texts become one, so that a text with
     very many copies reaches its owner as one row for each batch."""
 
@@ -152,7 +152,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     id_type = docs.schema[id_column].dataType.simpleString()
     owner_bits = max(1, math.ceil(math.log2(int(spark.conf.get("spark.sql.shuffle.partitions")))))
     merged = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        _merge_copies(id_type), f"hash long, text binary, keep_id {id_type}, group_size long"
+        _merge_copies(), f"hash long, text binary, keep_id {id_type}, group_size long"
     )
     owned = merged.repartitionById(1 << owner_bits, F.shiftrightunsigned("hash", 64 - owner_bits).cast("int"))
     # Within an owner's range all hashes have the same sign, so signed order is hash order.

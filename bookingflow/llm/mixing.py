@@ -18,7 +18,7 @@ from bookingflow.plans.workspace import written
 
 # The order of a source is cut into so many ranges; only the range in which the sample
 # ends is put in order.
-RANGES = 1 << 16
+RANGES = 1 << 12
 
 
 def source_targets(sizes: Sequence[tuple[str | None, int]], weights: Sequence[float], most: float) -> list[tuple[str | None, int, float]]:

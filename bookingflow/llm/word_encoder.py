@@ -108,7 +108,7 @@ class WordEncoder(dict):
             return b""
         if any(token in text for token in self.added):
             return self._whole(text)
-        if text[0].isspace() or text[-1].isspace() or _OTHER_SPACE.search(text):
+        if _OTHER_SPACE.search(text):
             first, *rest = _WORD_START.split(text)
             return self._whole(first) + b"".join([self._whole(w) if "\n" in w else self[w[1:]] for w in rest])
         first, *rest = text.replace("\n", " \n").split(" ")
