@@ -32,7 +32,7 @@ LABELLED_PAGES = (
     <footer>&copy; Weather office &middot; Write to us if you find a mistake on this page.</footer></body>""",
     """<body><main><h1>+Owls of the north</h1><p>+Snowy owls hunt by day. They nest on the ground, where both parents guard the eggs.</p>
     <div class="share-buttons"><a href="/t">Share</a></div><blockquote>+Nothing is as quiet as an owl.</blockquote><p>+See <a href="/o">our list of owls</a></p>
-    <p>+<a href="/q">Owl calls of the world</a></p><p>+They hoot at dusk.</p><p>+<a href="/v">Owls at sea</a></p></main>
+    <p>+<a href="/q">Owl calls</a></p><p>+They hoot at dusk.</p><p>+<a href="/v">Owls at sea</a></p></main>
     <aside class="newsletter">Never miss an owl: read our letter.</aside><div class="promo">Visit the owl park with your family at half the price.</div></body>""",
     """<body><div><a href="/s">Start</a> <a href="/g">Garden</a></div><div>Log in to write</div><div><a href="/j">Join us</a></div>
     <div><h2>+Moss in the lawn</h2></div><div>+Moss grows where grass is weak. Rake it out in spring, sow new seed on the bare spots and keep them wet for three weeks.</div>
