@@ -18,7 +18,7 @@ from bookingflow.llm.word_encoder import WordEncoder, word_encoder
 CHUNK_BITS = 9  # a cut every 512 bytes on average
 WINDOW_STEPS = 5  # the rolling hash sees 2 ** 5 bytes
 CHUNKS_KEPT = 20_000
-SLICE_BYTES = 4 << 20  # texts whose ids leave a task together
+SLICE_BYTES = 2 << 20  # texts whose ids leave a task together
 
 
 def chunk_cuts(raw: bytes) -> list[int]:
@@ -97,9 +97,10 @@ def _passage_key(texts):
     return pd.Series([min((xxhash.xxh64_intdigest(c) for c in chunks(t)), default=0) >> 1 if t else 0 for t in texts], dtype="int64")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
     """``id`` and ``token_ids`` of every row: the ids that the tokenizer file gives for the
-    whole text without special tokens around it. Null and empty texts have none.
+    whole text without special tokens around it. Null and empty texts have none. With
+    ``decode``, ``decoded`` is the text that the ids give again.
 
     Ranges of (passage key, id) keep tasks even, also if most rows are copies of one text.
     ``tokenizer_path`` is read on the executors, where it must exist.
@@ -120,7 +121,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
         def out(ids, packed):
             values = np.frombuffer(b"".join(packed), dtype=words.dtype).astype(np.int32)
             ends = np.cumsum([0, *(len(p) // np.dtype(words.dtype).itemsize for p in packed)]).astype(np.int32)
-            return pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["id", "token_ids"])
+            columns = {"id": ids, "token_ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(values))}
+            if decode:
+                columns["decoded"] = pa.array([words.decode(np.frombuffer(p, words.dtype).tolist()) for p in packed], pa.string())
+            return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
         for batch in batches:
             start, packed, size = 0, [], 0
@@ -133,7 +137,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
             if packed:
                 yield out(batch.column(0).slice(start), packed)
 
-    return dealt.mapInArrow(encode, f"id {id_type}, token_ids array<int>")
+    return dealt.mapInArrow(encode, f"id {id_type}, token_ids array<int>" + ", decoded string" * decode)
 
 
 def decode_ids(tokenizer_path: str):

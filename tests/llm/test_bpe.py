@@ -52,12 +52,12 @@ TEXTS = [None, "", " ", "one", "Two words.\nAnd a line", "copy " * 300, "copy "
 def test_documents_encode_and_decode(spark, library):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(3, "one", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
-    coded = bpe.encode_documents(docs, PATH)
-    got = coded.select("id", "token_ids", bpe.decode_ids(PATH)("token_ids").alias("text")).collect()
+    coded = bpe.encode_documents(docs, PATH, decode=True)
+    got = coded.select("*", bpe.decode_ids(PATH)("token_ids").alias("text")).collect()
     assert len(got) == len(rows)
     for r in got:
         assert r.token_ids == library.encode(TEXTS[r.id] or "", add_special_tokens=False).ids
-        assert r.text == (TEXTS[r.id] or "")
+        assert r.text == r.decoded == (TEXTS[r.id] or "")
     assert bpe.encode_documents(docs.limit(0), PATH).count() == 0
 
 
