@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookingflow.operators import analytics, entities, graph, landing_reports, momentum, quality, sketches, snapshot, timeseries
 from bookingflow.plans import gold, pipeline, silver
 from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL, TOUR_OPERATOR, DatasetSpec
-from bookingflow.plans.workspace import new_run_dir
+from bookingflow.plans.workspace import new_run_dir, written
 from bookingflow.sources import landing as landing_source
 
 
@@ -49,6 +50,7 @@ def operator_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def today() -> str:
+    """The run id of jobs that are given none."""
     return dt.date.today().isoformat()
 
 
@@ -56,10 +58,14 @@ def today() -> str:
 
 
 def _silver_job(spark: SparkSession, bronze: DataFrame, spec: DatasetSpec) -> DataFrame:
-    path = f"{new_run_dir(spark, 'silver')}/{spec.table}"
-    rows = silver.to_silver(bronze, spec)
-    silver.write_silver(spark, rows, path)
-    return spark.read.parquet(path).select(*spec.columns)
+    """Writes a silver table, and beside it the run metrics of each delivery date: rows,
+    rows with a missing key and, for routes, bad numbers."""
+    root = new_run_dir(spark, "silver")
+    path = f"{root}/{spec.table}"
+    silver.write_silver(spark, silver.to_silver(bronze, spec), path)
+    rows = spark.read.parquet(path).select(*spec.columns)
+    silver.silver_metrics(bronze, rows, spec).write.parquet(f"{root}/{spec.table}_metrics")
+    return rows
 
 
 def silver_sales_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,8 +87,6 @@ def silver_tour_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_key_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and rows with a missing key per dataset and delivery date."""
-    from pyspark.sql import functions as F
-
     ch = silver.key_metrics(channel_silver(spark, tables_dir), list(SALES_CHANNEL.null_keys))
     ap = silver.key_metrics(airports_silver(spark, tables_dir), list(AIRPORTS.null_keys))
     return ch.select(F.lit("Vertriebskanal").alias("dataset"), "*").unionByName(
@@ -107,17 +111,17 @@ def month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return momentum.month_over_month(channel_silver(spark, tables_dir), "run-1")
 
 
-def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds ``fact_booking_momentum`` from the whole silver history, run id today's
-    date, writes it by booking month and returns the written table."""
+def build_gold(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Rebuilds ``fact_booking_momentum`` from the whole silver history, run id ``run_id``
+    or today's date, writes it by booking month and returns the written table."""
     root = new_run_dir(spark, "gold")
     silver_path = f"{root}/silver/{SALES_CHANNEL.table}"
     silver.write_silver(spark, silver.silver_sales_channel(channel_bronze(spark, tables_dir)), silver_path)
     history = gold.read_history(spark, silver_path)
-    return gold.build_gold(spark, history, f"{root}/gold/{gold.GOLD_TABLE}", today()).table
+    return gold.build_gold(spark, history, f"{root}/gold/{gold.GOLD_TABLE}", run_id or today()).table
 
 
-def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_gold_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Gold rows of the slices the newest delivery touches, recomputed from the whole
     history; the gold table is rewritten only in the booking months holding them."""
     root = new_run_dir(spark, "gold-refresh")
@@ -128,7 +132,7 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = history.agg({"ingestion_date": "max"}).collect()[0][0]
     # The gold table as it stood before the newest delivery, then the refresh.
     gold.build_gold(spark, history.filter(history["ingestion_date"] < latest), gold_path, "previous")
-    return gold.refresh_gold_for_latest(spark, history, gold_path, today())
+    return gold.refresh_gold_for_latest(spark, history, gold_path, run_id or today())
 
 
 def route_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,10 +417,22 @@ def run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.run_report(spark, zone)
 
 
-def backfill_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_landing_zone(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Reprocesses the whole landing zone and returns the silver sales-channel table."""
     zone, root = _landed(spark, tables_dir, "backfill")
-    return pipeline.backfill(spark, zone, pipeline.Layout(root), today())
+    return pipeline.backfill(spark, zone, pipeline.Layout(root), run_id or today())
+
+
+def landing_folder_to_gold(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Writes the landing zone's files to a folder, starts from that folder alone with the
+    charset declared for each file, and returns the gold table of all its deliveries."""
+    root = new_run_dir(spark, "folder")
+    zone = landing_zone(spark, tables_dir)
+    declared = written(landing_source.land_files(zone, f"{root}/landing").join(zone.select("file_id", "path", "declared_encoding"), "file_id"), "declared")
+    declared = declared.select(landing_source.local_form(F.col("location")).alias("_at"), F.col("path").alias("_path"), F.col("declared_encoding").alias("_charset"))
+    found = landing_source.read_landing_folder(spark, f"{root}/landing").withColumn("_at", landing_source.local_form(F.col("path")))
+    files = found.join(declared, "_at").withColumns({"path": F.col("_path"), "declared_encoding": F.col("_charset")})
+    return pipeline.run_all(spark, files.select(*landing_source.LANDING_COLUMNS), pipeline.Layout(f"{root}/tables"), run_id or today())
 
 
 # --- entities, networks, sketches and series ----------------------------------------
@@ -449,8 +465,6 @@ def _route_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of airports linked by any delivered route."""
-    from pyspark.sql import functions as F
-
     comps = graph.connected_components(_route_edges(spark, tables_dir), "abflughafen", "zielflughafen")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(F.col("node").alias("airport"), "component", "component_size")
@@ -459,8 +473,6 @@ def route_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_hub_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airports ranked by a passenger-weighted random-walk score over the route network."""
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     rows = _route_edges(spark, tables_dir)
     pax = F.col("personenanzahl_num")
     rows = rows.filter((pax > 0) & ~F.isnan(pax))
@@ -518,12 +530,27 @@ def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.revenue_forecast(_monthly(spark, tables_dir), 6)
 
 
+def revenue_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the revenue forecast per channel over the last twelve booking months."""
+    return timeseries.revenue_forecast_backtest(_monthly(spark, tables_dir), 12)
+
+
+def booking_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings so far per product and travel month against a year earlier."""
+    return analytics.booking_pace(channel_snapshot(spark, tables_dir))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each delivery changed the revenue already reported for a booking month."""
+    return analytics.revenue_restatements(channel_silver(spark, tables_dir))
+
+
 def number_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each parsing rule makes of every distinct delivered number text."""
     return quality.number_parse_audit({t: read_table(spark, tables_dir, t) for t in BRONZE_TABLES.values()})
 
 
-def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Per delivery date, the sales-channel row counts of the written bronze, silver and
     gold tables."""
     root = new_run_dir(spark, "reconcile")
@@ -532,7 +559,7 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = channel_bronze(spark, tables_dir)
     silver.write_silver(spark, silver.silver_sales_channel(bronze), silver_path)
     history = gold.read_history(spark, silver_path)
-    built = gold.build_gold(spark, history, gold_path, today())
+    built = gold.build_gold(spark, history, gold_path, run_id or today())
     return quality.layer_reconciliation(bronze, history, built.table)
 
 

@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingflow.functions.months import is_valid_month, month_index, month_text
-from bookingflow.operators.momentum import null_safe_join_on
 
 REV = "erloeswert_tsd_eur"
 PAX = "personenzahl"
 
 
+def _ratio(part: Column, whole: Column) -> Column:
+    """The quotient as a double; NULL for a zero base. Decimals would round it first."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
 def _sum_dec(c, precision: int, scale: int):
     return F.sum(c).cast(f"decimal({precision},{scale})")
 
@@ -91,7 +95,7 @@ def cancellation_share(snapshot: DataFrame) -> DataFrame:
             _zero_if_null(-F.sum(F.when(rev < 0, rev))).alias("cancelled"),
         )
     )
-    return agg.select("*", F.try_divide(F.col("cancelled"), F.col("gross")).cast("double").alias("share"))
+    return agg.select("*", _ratio(F.col("cancelled"), F.col("gross")).alias("share"))
 
 
 def booking_lead_time_profile(snapshot: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def year_over_year_revenue(snapshot: DataFrame) -> DataFrame:
         F.col("vertriebskanal").alias("_vk"), (F.col("_m") + 12).alias("_pm"), F.col("revenue").alias("prev_year_revenue")
     )
     j = cur.join(prev, cur["vertriebskanal"].eqNullSafe(prev["_vk"]) & (cur["_m"] == prev["_pm"]), "left")
-    pct = F.try_divide(F.col("revenue") - F.col("prev_year_revenue"), F.col("prev_year_revenue")).cast("double")
+    pct = _ratio(F.col("revenue") - F.col("prev_year_revenue"), F.col("prev_year_revenue"))
     return j.select("vertriebskanal", "buchungsmonat", "revenue", "prev_year_revenue", pct.alias("yoy_pct"))
 
 
@@ -134,7 +138,7 @@ def revenue_per_passenger(snapshot: DataFrame) -> DataFrame:
     agg = both.groupBy("produkttyp", "buchungsmonat").agg(
         _sum_dec(F.col(PAX), 28, 2).alias("passengers"), _sum_dec(F.col(REV), 28, 3).alias("revenue")
     )
-    return agg.select("*", F.try_divide(F.col("revenue"), F.col("passengers")).cast("double").alias("tsd_eur_per_passenger"))
+    return agg.select("*", _ratio(F.col("revenue"), F.col("passengers")).alias("tsd_eur_per_passenger"))
 
 
 def _finite_sum(c: str):
@@ -175,7 +179,7 @@ def brand_share_within_group(operators: DataFrame) -> DataFrame:
     )
     per = rows.groupBy("rv_konzern", "buchungsmonat", "rv_marke").agg(_sum_dec(F.col(REV), 28, 3).alias("revenue"))
     w = Window.partitionBy("rv_konzern", "buchungsmonat")
-    share = F.try_divide(F.col("revenue"), F.sum("revenue").over(w)).cast("double")
+    share = _ratio(F.col("revenue"), F.sum("revenue").over(w))
     return per.select("rv_konzern", "buchungsmonat", "rv_marke", "revenue", share.alias("share"))
 
 
@@ -259,3 +263,60 @@ def slice_month_gaps(silver: DataFrame) -> DataFrame:
         "months_present",
         ((F.col("_b") - F.col("_a") + 1) - F.col("months_present")).cast("long").alias("months_missing"),
     )
+
+
+def booking_pace(snapshot: DataFrame) -> DataFrame:
+    """Passengers and revenue booked so far for each product and travel month, after every
+    booking month, against the same point one year earlier."""
+    valid = snapshot.filter(is_valid_month("buchungsmonat") & is_valid_month("reisemonat"))
+    sums = valid.groupBy("produkttyp", month_index("reisemonat").alias("_r"), month_index("buchungsmonat").alias("_b")).agg(F.sum(PAX).alias("p"), F.sum(REV).alias("r"))
+    none = F.lit(None)
+    own = sums.select("produkttyp", "_r", "_b", "p", "r", none.alias("lp"), none.alias("lr"), F.lit(True).alias("own"))
+    past = sums.select("produkttyp", F.col("_r") + 12, F.col("_b") + 12, none, none, "p", "r", F.lit(False))
+    both = own.union(past).groupBy("produkttyp", "_r", "_b").agg(*[F.sum(c).alias(c) for c in ("p", "r", "lp", "lr")], F.max("own").alias("own"))
+    so_far = Window.partitionBy("produkttyp", "_r").orderBy("_b")  # the booking months of one travel month
+    total = both.select(
+        "produkttyp",
+        month_text("_r").alias("reisemonat"),
+        month_text("_b").alias("buchungsmonat"),
+        _sum_dec_over("p", so_far, 2).alias("passengers"),
+        _sum_dec_over("r", so_far, 3).alias("revenue"),
+        _sum_dec_over("lp", so_far, 2).alias("passengers_last_year"),
+        _sum_dec_over("lr", so_far, 3).alias("revenue_last_year"),
+        "own",
+    )
+    pace = _ratio(F.col("revenue"), F.col("revenue_last_year")) - 1
+    return total.filter("own").drop("own").withColumn("pace", pace)
+
+
+def _sum_dec_over(c: str, window, scale: int) -> Column:
+    return F.sum(c).over(window).cast(f"decimal(28,{scale})")
+
+
+def revenue_restatements(silver: DataFrame) -> DataFrame:
+    """How each delivery date changed the revenue known of a booking month: before, after,
+    and the slices that it added or revised."""
+    slice_month = ["vertriebskanal", "produkttyp", "fluggesellschaft", "reisemonat", "buchungsmonat"]
+    # What each date's deliveries say of a slice and month, by the snapshot's order.
+    said = silver.groupBy(*slice_month, "ingestion_date").agg(F.max(F.struct("input_file", REV, PAX)).alias("best"))
+    said = said.select(*slice_month, "ingestion_date", F.col(f"best.{REV}").alias("now"))
+    one = Window.partitionBy(*slice_month).orderBy("ingestion_date")  # delivery dates of one slice and month
+    steps = said.select("*", F.lag("now").over(one).alias("was"), F.lag(F.lit(True), 1, False).over(one).alias("known"))
+    zero = F.lit(0)
+    changes = steps.groupBy("buchungsmonat", "ingestion_date").agg(
+        F.sum(F.coalesce("now", zero) - F.coalesce("was", zero)).alias("change"),
+        F.count_if(~F.col("known")).alias("added"),
+        F.count_if(F.col("known") & ~F.col("now").eqNullSafe(F.col("was"))).alias("revised"),
+    )
+    month = Window.partitionBy("buchungsmonat").orderBy("ingestion_date")  # delivery dates
+    after = F.sum("change").over(month)
+    before = F.when(F.lag(F.lit(True)).over(month), after - F.col("change"))
+    return changes.select(
+        "buchungsmonat",
+        "ingestion_date",
+        before.cast("decimal(28,3)").alias("revenue_before"),
+        after.cast("decimal(28,3)").alias("revenue_after"),
+        F.col("change").cast("decimal(28,3)").alias("change"),
+        "added",
+        "revised",
+    )

@@ -4,7 +4,6 @@ and the closing select of each table."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pyspark.sql.types import StringType
 
 from bookingflow.functions.headers import (
     REVENUE_RAW_COLUMN,
-    bronze_revenue_header,
     channel_revenue_header,
     normalized_names,
     operator_revenue_header,
@@ -26,23 +24,6 @@ def as_date(value: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
-def stamp_ingestion_date(df: DataFrame, date: str | dt.date) -> DataFrame:
-    """Adds or replaces ``ingestion_date`` with one delivery date."""
-    return df.withColumn("ingestion_date", F.lit(as_date(date)))
-
-
-def stamp_input_file(df: DataFrame) -> DataFrame:
-    """Adds the URI of the file each row was read from."""
-    return df.withColumn("input_file", F.col("_metadata.file_path"))
-
-
-def split_corrupt(df: DataFrame, corrupt_col: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
-    """Splits parsed rows into good rows (marker NULL, marker dropped) and bad rows."""
-    ok = df.filter(F.col(corrupt_col).isNull()).drop(corrupt_col)
-    bad = df.filter(F.col(corrupt_col).isNotNull())
-    return ok, bad
-
-
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Renames every column to its snake-cased form; colliding names raise."""
     return df.toDF(*normalized_names(df.columns))
@@ -59,15 +40,6 @@ def trim_strings(df: DataFrame) -> DataFrame:
     )
 
 
-def tag_revenue_column(df: DataFrame) -> DataFrame:
-    """Bronze: renames the revenue column, found by the bronze header rule, to
-    ``erloeswert_tsd_eur_raw``. No match, or an already tagged table, is left as it is."""
-    if REVENUE_RAW_COLUMN in df.columns:
-        return df
-    hit = bronze_revenue_header(df.columns)
-    return df if hit is None else df.withColumnRenamed(hit, REVENUE_RAW_COLUMN)
-
-
 def require_revenue_column(df: DataFrame) -> DataFrame:
     """Tour operators: finds revenue despite garbled encoding or a synonym; raises if none."""
     if REVENUE_RAW_COLUMN in df.columns:
@@ -86,17 +58,6 @@ def recover_revenue_column(df: DataFrame) -> DataFrame:
     return df if hit is None else df.withColumnRenamed(hit, REVENUE_RAW_COLUMN)
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Renames the columns present in ``mapping``; others keep their names."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def select_columns(df: DataFrame, columns: Iterable[str | Column]) -> DataFrame:
-    """The closing select: keeps exactly these columns, in this order."""
-    return df.select(*columns)
-
-
 def blank_to_null(c: str | Column) -> Column:
     """A value that is NULL or empty after trimming spaces becomes NULL; the row stays."""
     col = F.col(c) if isinstance(c, str) else c

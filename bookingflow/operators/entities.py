@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bookingflow.functions.text import repaired_mojibake, repair_mojibake, strip_outer_whitespace
 from bookingflow.operators.graph import connected_components
+from bookingflow.plans.workspace import written
 
 # Normal forms at least this long are linked to forms one edit away.
 FUZZY_MIN_LENGTH = 6
@@ -38,31 +39,29 @@ def _nfc_lower(c):
     return F.pandas_udf(normal, "string")(c)
 
 
-def _delete_at(s, i):
-    return F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, F.char_length(s)))
-
-
 def spelling_links(forms: DataFrame) -> DataFrame:
-    """Edges between normal forms one insertion, deletion or substitution apart (both at
-    least ``FUZZY_MIN_LENGTH`` characters), without comparing all pairs.
-
-    A substitution at position i leaves the same string when position i is deleted from
-    both, so forms sharing (i, deleted string) are linked through a key node. An
-    insertion or deletion makes the shorter form equal to the longer one with one
-    character deleted, found by a join with the set of forms.
+    """``low`` and ``high``: links that join all normal forms one insertion, deletion or
+    substitution apart, both at least ``FUZZY_MIN_LENGTH`` characters, named by the hash in
+    ``form``.
+
+    Every form is cut at each place and entered under the hashes of the two parts, once
+    whole and once without the character after the cut. Forms that share an entry are one
+    edit apart from each other, so a link to the smallest of them is enough; as they differ
+    in one character at most, they are few. Texts are confirmed at the end.
     """
     long = forms.filter(F.char_length("normal") >= FUZZY_MIN_LENGTH)
-    pos = long.select("normal", F.explode(F.sequence(F.lit(1), F.char_length("normal"))).alias("i"))
-    variants = pos.select("normal", "i", _delete_at(F.col("normal"), F.col("i")).alias("deleted"))
-    subst = variants.select(
-        F.concat(F.lit("n:"), "normal").alias("src"), F.concat(F.lit("k:"), F.col("i").cast("string"), F.lit(":"), "deleted").alias("dst")
-    )
-    shorter = variants.filter(F.char_length("deleted") >= FUZZY_MIN_LENGTH).join(
-        long.select(F.col("normal").alias("deleted")), "deleted", "left_semi"
-    )
-    indel = shorter.select(F.concat(F.lit("n:"), "normal").alias("src"), F.concat(F.lit("n:"), "deleted").alias("dst"))
-    itself = forms.select(F.concat(F.lit("n:"), "normal").alias("src"), F.concat(F.lit("n:"), "normal").alias("dst"))
-    return subst.unionByName(indel).unionByName(itself)
+    length = F.char_length("normal")
+
+    def entries(i):
+        left = F.substring("normal", F.lit(1), i - 1)
+        return F.array(*[F.struct(i.alias("place"), F.xxhash64(left, F.substring("normal", i + skip, length)).alias("parts")) for skip in (0, 1)])
+
+    cut = long.select("form", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), length + 1), entries))).alias("e"))
+    shared = cut.groupBy("e.place", "e.parts").agg(F.min("form").alias("low"), F.collect_set("form").alias("all")).filter(F.size("all") > 1)
+    links = shared.select("low", F.explode("all").alias("high")).filter("low != high").distinct()
+    low = long.select(F.col("form").alias("low"), F.col("normal").alias("_low"))
+    high = long.select(F.col("form").alias("high"), F.col("normal").alias("_high"))
+    return links.join(low, "low").join(high, "high").filter(F.levenshtein("_low", "_high", 1) == 1).select("low", "high")
 
 
 def canonicalize_spellings(df: DataFrame, column: str) -> DataFrame:
@@ -77,10 +76,9 @@ def canonicalize_spellings(df: DataFrame, column: str) -> DataFrame:
     """
     counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
     nodes = counts.select("raw", "rows", _nfc_lower(repair_mojibake("raw")).alias("normal")).filter(F.col("normal") != "")
-    forms = nodes.select("normal").distinct()
-    comps = connected_components(spelling_links(forms))
-    comp = comps.filter(F.col("node").startswith("n:")).select(F.expr("substring(node, 3)").alias("normal"), "component")
-    tagged = nodes.join(comp, "normal")
+    nodes = written(nodes.withColumn("form", F.xxhash64("normal")), "spellings")
+    linked = connected_components(spelling_links(nodes.select("normal", "form").distinct()), "low", "high")
+    tagged = nodes.join(linked.withColumnRenamed("node", "form"), "form", "left").withColumn("component", F.coalesce("component", "form"))
     stripped = strip_outer_whitespace("raw")
     freq = tagged.groupBy("component", stripped.alias("_spelling")).agg(F.sum("rows").alias("_freq"))
     w = Window.partitionBy("component").orderBy(F.col("_freq").desc(), F.col("_spelling").asc())

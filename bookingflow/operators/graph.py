@@ -61,14 +61,15 @@ def weighted_pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    relative_error: float = 1e-5,
 ) -> DataFrame:
     """``node`` and ``score``: the stationary distribution of a walk that follows an
     out-edge with probability proportional to its weight (with probability ``damping``)
     or jumps to a uniformly chosen node; a node without out-edges always jumps.
 
-    Power iteration until the L1 change of the scores is below ``tolerance``. The change
-    shrinks by ``damping`` or more in every round, so this ends.
+    Power iteration until every score is within ``relative_error`` of the fixed point: the
+    L1 change shrinks by ``damping`` or more in every round, which bounds all that follow,
+    and no score is below ``(1 - damping) / nodes``.
     """
     w = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w"))
     out = w.groupBy("u").agg(F.sum("w").alias("_out"))
@@ -84,5 +85,5 @@ def weighted_pagerank(
         score = F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))
         rank = written(rank.join(flow, "node", "left").select("node", "leaves", score.alias("score"), F.abs(score - F.col("score")).alias("change")), "pagerank")
         change, stuck = rank.agg(F.sum("change"), F.coalesce(F.sum(F.when(~F.col("leaves"), F.col("score"))), F.lit(0.0))).first()
-        if (change or 0.0) < tolerance:
+        if (change or 0.0) * damping / (1 - damping) <= relative_error * (1 - damping) / max(n, 1):
             return rank.select("node", "score")

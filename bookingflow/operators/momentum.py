@@ -12,9 +12,8 @@ Skew. A single slice, or a group of repeated rows, may hold a large share of all
    group of copies is combined before the shuffle);
 2. the order is cut into short segments (booking month, delivery date, file) and the lag
    is taken inside each segment;
-3. each segment's last value comes from a partial aggregation, is carried to the next
-   segment by a window over one summary row per segment, and reaches the segment's first
-   row through a join on the segment key (one summary row per key, so no join skew);
+3. only the first and last row of each segment meet in a window over the whole slice,
+   which hands a segment's last value to the next segment's first row;
 4. merged copies are expanded again in bounded chunks.
 """
 
@@ -92,23 +91,23 @@ def previous_in_order(
         "*", *[encoded_key(c).alias(k) for c, k in zip(group, gkeys)], *[encoded_key(c).alias(k) for c, k in zip(segment, skeys)]
     )
 
-    # 2. Lag inside each segment.
+    # 2. Lag inside each segment, and the segment's first and last row.
     w_seg = Window.partitionBy(*gkeys, *skeys).orderBy(*[F.col(c).asc_nulls_first() for c in within])
     ranked = merged.select(
-        "*", F.lag(value).over(w_seg).alias("_local_prev"), F.row_number().over(w_seg).alias("_pos")
+        "*",
+        F.lag(value).over(w_seg).alias("_prev"),
+        F.lag(F.lit(True), 1, False).over(w_seg).alias("_follows"),
+        F.lead(F.lit(True), 1, False).over(w_seg).alias("_leads"),
     )
-
-    # 3. One summary row per segment holding its last value, lagged across segments.
-    last_key = F.struct(*[F.col(c) for c in within])
-    summary = merged.groupBy(*gkeys, *skeys).agg(F.max_by(F.col(value), last_key).alias("_seg_last"))
-    w_sum = Window.partitionBy(*gkeys).orderBy(*skeys)
-    summary = summary.select(*gkeys, *skeys, F.lag("_seg_last").over(w_sum).alias("_seg_prev"))
-
-    # The join keys equal the segment window's partitioning, so the large side is not
-    # shuffled again; each key occurs once on the summary side.
-    joined = ranked.join(summary, gkeys + skeys, "left")
-    prev = F.when(F.col("_pos") == 1, F.col("_seg_prev")).otherwise(F.col("_local_prev"))
-    both = joined.select(*[F.col(f"`{c}`") for c in cols], "_copies", prev.alias("_prev"))
+    kept = [F.col(f"`{c}`") for c in cols]
+
+    # 3. The first row of a segment follows the last one of the segment before it. Both
+    # branches read the same shuffled rows, which Spark shuffles once.
+    inner = ranked.filter(F.col("_follows") & F.col("_leads")).select(*kept, "_copies", "_prev")
+    w_edge = Window.partitionBy(*gkeys).orderBy(*skeys, "_follows")
+    before = F.when(F.col("_follows"), F.col("_prev")).otherwise(F.lag(value).over(w_edge))
+    edges = ranked.filter(~(F.col("_follows") & F.col("_leads"))).select(*kept, "_copies", before.alias("_prev"))
+    both = inner.unionByName(edges)
 
     # 4. Expand merged copies: the first copy keeps the previous row's value, later copies
     # follow an identical row. Chunks keep every generated array bounded.

@@ -98,7 +98,7 @@ class CriticalColumnError(RuntimeError):
 
 def require_critical(report: DataFrame) -> DataFrame:
     """Fails the run when any critical column did not pass; returns the report otherwise."""
-    failed = report.filter(~F.col("passed")).limit(20).collect()
+    failed = report.filter(~F.col("passed")).collect()
     if failed:
         names = ", ".join(f"{r['table_name']}.{r['column_name']}" for r in failed)
         raise CriticalColumnError(f"critical columns failed: {names}")
@@ -253,13 +253,6 @@ def missing_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def key_null_check(keys: Mapping[str, str]) -> Column:
-    cond = F.lit(False)
-    for k in keys:
-        cond = cond | F.col(k).isNull()
-    return cond
-
-
 def number_parse_audit(tables: Mapping[str, DataFrame], columns: Sequence[str] = ("Personenanzahl", "erloeswert_tsd_eur_raw")) -> DataFrame:
     """For every distinct delivered number text: occurrences, what each parsing rule
     makes of it and whether the validity check calls it bad. Texts are counted first

@@ -44,11 +44,6 @@ WHERE raw IS NULL OR NOT regexp_full_match(trim(raw, ' '), '[0-9]{{4}}(0[1-9]|1[
 GROUP BY table_name, column_name, raw
 """
 
-_REPEATS = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, input_file, n FROM (SELECT input_file, count(*) AS n FROM {t} GROUP BY ALL, {t}.*)"
-    for t in ("channel_rows", "route_rows", "operator_rows")
-)
-
 _DELIVERIES = " UNION ALL ".join(
     f"SELECT '{d}' AS dataset, input_file, ingestion_date, count(*) AS rows FROM {t} GROUP BY input_file, ingestion_date"
     for d, t in (("Vertriebskanal", "channel_rows"), ("Airports", "route_rows"), ("Reiseveranstalter", "operator_rows"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from bookingflow.operators.momentum import CHANNEL_SLICE, GOLD_COLUMNS, month_over_month, null_safe_join_on
-from bookingflow.sources.sinks import overwrite_partitions, write_clustered
+from bookingflow.sources.sinks import empty_partitions, overwrite_partitions, write_clustered
 
 SILVER_CHANNEL_SCHEMA = StructType(
     [
@@ -66,7 +66,7 @@ class GoldRun:
 
 def read_history(spark: SparkSession, silver_path: str) -> DataFrame:
     """Every delivery date of the silver channel table, duplicates across deliveries kept."""
-    return spark.read.schema(SILVER_CHANNEL_SCHEMA).parquet(silver_path)
+    return spark.read.schema(SILVER_CHANNEL_SCHEMA).parquet(silver_path).select(*SILVER_CHANNEL_SCHEMA.names)
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -79,14 +79,19 @@ def build_gold(
     gold_path: str,
     run_id: str,
     max_records_per_file: int | None = None,
+    empty_lost_months: bool = False,
 ) -> GoldRun:
     """Recomputes the fact from the whole silver history and writes it partitioned by
     ``buchungsmonat``: one write task per booking month, replacing the months present and
-    keeping the others. The gold row count is observed during the write (no second pass)
+    keeping the others, or emptying months that the history lost. The gold row count is observed during the write (no second pass)
     and equals the history's row count."""
     gold = month_over_month(history, run_id)
     obs = Observation("gold")
     write_clustered(gold.observe(obs, F.count(F.lit(1)).alias("rows")), gold_path, "buchungsmonat", max_records_per_file)
+    if empty_lost_months:
+        stored = {r[0] for r in read_gold(spark, gold_path).select("buchungsmonat").distinct().collect()}
+        lost = stored - {r[0] for r in history.select("buchungsmonat").distinct().collect()}
+        empty_partitions(gold, gold_path, ["buchungsmonat"], [(m,) for m in lost])
     return GoldRun(read_gold(spark, gold_path), int(obs.get["rows"]))
 
 

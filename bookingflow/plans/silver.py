@@ -21,7 +21,7 @@ from bookingflow.operators.columns import (
     trim_strings,
 )
 from bookingflow.plans.datasets import DatasetSpec, Field
-from bookingflow.sources.sinks import clear_partition, overwrite_partitions
+from bookingflow.sources.sinks import overwrite_partitions, replace_owned
 
 
 class MissingColumnError(ValueError):
@@ -137,9 +137,7 @@ def write_silver(
     ``dates`` names the delivery dates this run is responsible for; a date among them with
     no rows (an empty redelivery) is cleared instead of keeping its old rows.
     """
-    overwrite_partitions(silver, path, "ingestion_date")
     if dates:
-        present = {r[0] for r in silver.select("ingestion_date").distinct().collect()}
-        for d in dates:
-            if d not in present:
-                clear_partition(spark, silver, path, "ingestion_date", d)
+        replace_owned(silver, path, ["ingestion_date"], spark.createDataFrame([(d,) for d in dates], "ingestion_date date"))
+    else:
+        overwrite_partitions(silver, path, "ingestion_date")

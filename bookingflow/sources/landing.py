@@ -42,11 +42,15 @@ UTF8_BOM = "EFBBBF"
 UTF8_NAMES = ("UTF-8", "UTF8")
 LATIN1_NAMES = ("ISO-8859-1", "ISO8859-1", "LATIN1", "LATIN-1", "ISO_8859_1")
 ASCII_NAMES = ("US-ASCII", "ASCII")
+WINDOWS_NAMES = ("WINDOWS-1252", "CP1252", "CP-1252")
+# The characters of bytes 80 to 9F in windows-1252; five of them stand for none.
+WINDOWS_CHARACTERS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
+WINDOWS_BYTES = "".join(map(chr, (b for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D))))
 
 
 def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Arrivals of a landing folder (recursively), one row per file. ``arrived_at`` is the
-    file's modification time; no charset is declared."""
+    file's modification time; no charset is declared. Spark leaves files of no bytes out."""
     raw = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
@@ -69,9 +73,10 @@ def file_name(path: str | Column = "path") -> Column:
 
 
 def feed_of(path: str | Column = "path") -> Column:
-    """The folder holding the file: one partner feed."""
+    """A short name for the folder holding the file: one partner feed. It is a hash, which
+    a partition folder can be named after as it is."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(p, r"^(.*)/[^/]*$", 1)
+    return F.concat(F.lit("f"), F.lower(F.hex(F.xxhash64(F.regexp_extract(p, r"^(.*)/[^/]*$", 1)))))
 
 
 def dataset_of(path: str | Column = "path") -> Column:
@@ -96,6 +101,7 @@ def _charset(declared: Column) -> Column:
         F.when(enc.isin(*UTF8_NAMES), "UTF-8")
         .when(enc.isin(*LATIN1_NAMES), "ISO-8859-1")
         .when(enc.isin(*ASCII_NAMES), "US-ASCII")
+        .when(enc.isin(*WINDOWS_NAMES), "windows-1252")
     )
 
 
@@ -105,13 +111,19 @@ def _decodable(content: Column, charset: Column) -> Column:
         F.when(charset == "UTF-8", F.is_valid_utf8(raw))
         .when(charset == "ISO-8859-1", F.lit(True))
         .when(charset == "US-ASCII", ~F.decode(content, "ISO-8859-1").rlike(r"[\x{80}-\x{FF}]"))
+        .when(charset == "windows-1252", ~F.decode(content, "ISO-8859-1").rlike(r"[\x{81}\x{8D}\x{8F}\x{90}\x{9D}]"))
         .otherwise(F.lit(False))
     )
 
 
 def _decoded(content: Column, charset: Column) -> Column:
     body = F.when(_magic(content, UTF8_BOM), F.substring(content, 4, F.length(content))).otherwise(content)
-    text = F.when(charset == "ISO-8859-1", F.decode(body, "ISO-8859-1")).otherwise(F.decode(body, "UTF-8"))
+    latin = F.decode(body, "ISO-8859-1")
+    text = (
+        F.when(charset == "ISO-8859-1", latin)
+        .when(charset == "windows-1252", F.translate(latin, WINDOWS_BYTES, WINDOWS_CHARACTERS))
+        .otherwise(F.decode(body, "UTF-8"))
+    )
     text = F.regexp_replace(text, r"^\x{FEFF}", "")
     return F.regexp_replace(text, r"\r(?=\n|$)", "")
 
@@ -291,30 +303,31 @@ def delivery_row_counts(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def land_files(landing: DataFrame, root: str) -> DataFrame:
-    """Writes each path's latest arrival to ``root`` + the path's location, from the
-    executors, and returns ``file_id`` with the written location. ``root`` must be a
-    folder every executor reaches (a shared mount). Lazy: run an action to write."""
-    base = root[len("file:"):] if root.startswith("file:") else root
+    """Writes each path's latest arrival under ``root``, from the executors, and returns
+    ``file_id`` with the written ``location``. ``root`` must be a folder that every
+    executor reaches, on a filesystem that ``pyarrow.fs`` knows; any other is refused.
+    Lazy: run an action to write."""
 
     def write(batches):
-        import os
-
         import pandas as pd
 
+        from bookingflow.sources.files import new_file
+
         for pdf in batches:
-            out = []
-            for fid, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-                rel = path.split("://", 1)[-1].lstrip("/")
-                target = os.path.join(base, rel)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                tmp = f"{target}.{fid}.part"
-                with open(tmp, "wb") as fh:
-                    fh.write(bytes(content))
-                os.replace(tmp, target)
-                out.append((int(fid), target))
-            yield pd.DataFrame(out, columns=["file_id", "landed"])
-
-    return latest_arrivals(landing).select("file_id", "path", "content").mapInPandas(write, "file_id long, landed string")
+            locations = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                inside = "/".join(p for p in path.split("://", 1)[-1].split("/") if p not in ("", ".", ".."))
+                with new_file(root, inside) as file:
+                    file.write(bytes(content))
+                locations.append(f"{root}/{inside}")
+            yield pd.DataFrame({"file_id": pdf["file_id"], "location": locations})
+
+    return latest_arrivals(landing).select("file_id", "path", "content").mapInPandas(write, "file_id long, location string")
+
+
+def local_form(path: Column) -> Column:
+    """A path as one text, however many slashes follow ``file:``."""
+    return F.regexp_replace(path, "^file:/+", "/")
 
 
 def with_record_counts(rated: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str], max_records_per_file: int | None = None) -> None:
@@ -28,38 +28,32 @@ def write_clustered(df: DataFrame, path: str, by: str, max_records_per_file: int
     overwrite_partitions(df.repartition(by), path, by, max_records_per_file)
 
 
-def clear_partition(spark: SparkSession, df_schema_source: DataFrame, path: str, by: str, value) -> None:
-    """Replaces one partition with no rows, for a redelivery that holds none.
-
-    Dynamic overwrite keeps a partition that receives no rows, so an empty redelivery
-    overwrites its own partition folder statically instead.
-    """
-    empty = df_schema_source.drop(by).limit(0)
-    empty.write.mode("overwrite").parquet(f"{path}/{by}={value}")
-
-
-def write_json_lines(df: DataFrame, path: str, by: str | None = None, append: bool = False) -> None:
-    """Writes rows as JSON lines; with ``by``, replaces only the partitions present."""
-    w = df.write.mode("append" if append else "overwrite")
-    if by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(by)
-    w.json(path)
+def replace_owned(rows: DataFrame, path: str, by: Sequence[str], owned: DataFrame, file_format: str = "parquet") -> None:
+    """Replaces the partitions that ``owned`` names (a small table of partition values)
+    with ``rows``. Those without rows are emptied, which dynamic overwrite alone doesn't
+    do; all other partitions stay."""
+    by = list(by)
+    rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
+    present = {tuple(r) for r in rows.select(*by).distinct().collect()}
+    empty_partitions(rows, path, by, {tuple(r) for r in owned.select(*by).distinct().collect()} - present, file_format)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Reads all partitions of a table folder with an explicit schema, so that partition
-    values such as ``202501`` keep their declared type."""
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
+def empty_partitions(like: DataFrame, path: str, by: Sequence[str], partitions: Iterable[tuple], file_format: str = "parquet") -> None:
+    """Leaves the given partitions of a table, rows of which look ``like`` these, empty."""
+    empty = like.drop(*by).limit(0)
+    for values in partitions:
+        folder = "/".join(f"{c}={partition_value(v)}" for c, v in zip(by, values))
+        empty.write.format(file_format).mode("overwrite").save(f"{path}/{folder}")
 
 
-def first_metrics_row(df: DataFrame) -> dict:
-    """Collects a one-row metrics DataFrame into a dict (a bounded, single-row action)."""
-    row = df.limit(1).collect()
-    return row[0].asDict() if row else {}
+def partition_value(value) -> str:
+    """A value as Spark writes it in the name of a partition folder."""
+    text = "" if value is None else str(value)
+    # Characters that Spark escapes there.
+    escaped = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", text)
+    return escaped or "__HIVE_DEFAULT_PARTITION__"
 
 
-def with_columns_cast(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+def write_json_lines(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Writes rows as JSON lines, replacing only the partitions present."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).json(path)

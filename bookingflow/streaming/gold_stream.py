@@ -2,7 +2,7 @@
 
 The source is a folder of bronze channel rows to which each delivery is appended as
 its own file. Every micro-batch writes the silver rows of its deliveries (replacing
-their dates) and rebuilds gold from the whole silver history, stamped with the greatest
+those files' rows) and rebuilds gold from the whole silver history, stamped with the greatest
 delivery date seen. Both steps are idempotent, so a batch replayed after a restart from
 the checkpoint gives the same tables. With ``max_files_per_trigger=1`` gold is refreshed
 after every single delivery.
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookingflow.plans import gold as gold_plan
 from bookingflow.plans import silver as silver_plan
+from bookingflow.sources.sinks import overwrite_partitions
 
 CHANNEL_BRONZE_SCHEMA = (
     "Vertriebskanal string, Produkttyp string, Fluggesellschaft string, Buchungsmonate string, Reisemonate string, "
@@ -33,10 +34,11 @@ def read_deliveries(spark: SparkSession, folder: str, max_files_per_trigger: int
 def refresh_batch(batch: DataFrame, batch_id: int, silver_path: str, gold_path: str) -> None:
     spark = batch.sparkSession
     rows = silver_plan.silver_sales_channel(batch)
-    dates = [r[0] for r in rows.select("ingestion_date").distinct().collect()]
-    if not dates:
+    if rows.isEmpty():
         return
-    silver_plan.write_silver(spark, rows, silver_path)
+    # One partition for each delivered file, so that feeds don't replace each other.
+    delivery = F.concat(F.lit("d"), F.lower(F.hex(F.xxhash64("input_file"))))
+    overwrite_partitions(rows.withColumn("delivery", delivery), silver_path, ["ingestion_date", "delivery"])
     history = gold_plan.read_history(spark, silver_path)
     latest = history.agg(F.max("ingestion_date")).collect()[0][0]
     gold_plan.build_gold(spark, history, gold_path, latest.isoformat())

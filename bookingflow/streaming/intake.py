@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookingflow.plans.pipeline import BRONZE_PARTITIONS, Layout
+from bookingflow.plans.workspace import written
 from bookingflow.sources import landing as L
 from bookingflow.sources.sinks import overwrite_partitions, write_json_lines
 
@@ -82,6 +83,8 @@ def start_delivery_metrics(arrivals: DataFrame, table: str, checkpoint: str, ava
 def intake_batch(batch: DataFrame, batch_id: int, layout: Layout, landing_root: str) -> None:
     """One micro-batch of :func:`start_ingest_new_deliveries`."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     L.land_files(batch, landing_root).count()
     seen_path = f"{layout.root}/intake_seen"
     log_path = f"{layout.root}/intake_log"
@@ -94,18 +97,18 @@ def intake_batch(batch: DataFrame, batch_id: int, layout: Layout, landing_root:
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    first = first.cache()
-    try:
-        overwrite_partitions(first.select("path", F.lit(batch_id).alias("batch_id")), seen_path, "batch_id")
-        records = L.split_records(L.ok_files(first))
-        overwrite_partitions(L.bronze_rows(records).select(*BRONZE_PARTITIONS, "input_file", "fields"), layout.bronze, list(BRONZE_PARTITIONS))
-        write_json_lines(L.quarantine_rows(records).select(*BRONZE_PARTITIONS, "input_file", "raw_record"), layout.quarantine, list(BRONZE_PARTITIONS))
-        counts = L.with_record_counts(L.rate_files(first)).filter(F.col("status") == "ok").select(
-            "file_id", "path", "dataset", F.col("delivery_date").alias("ingestion_date"), "ok_rows", "err_rows", F.lit(batch_id).alias("batch_id")
-        )
-        overwrite_partitions(counts, log_path, "batch_id")
-    finally:
-        first.unpersist()
+    # Written apart, as the folder of seen paths is about to change.
+    first = written(first, "intake-batch")
+    overwrite_partitions(first.select("path", F.lit(batch_id).alias("batch_id")), seen_path, "batch_id")
+    records = L.split_records(L.ok_files(first))
+    own_file = F.concat(F.lit("f"), F.lower(F.hex(F.xxhash64("input_file")))).alias("file")
+    by = [*BRONZE_PARTITIONS, "file"]
+    overwrite_partitions(L.bronze_rows(records).select(*BRONZE_PARTITIONS, own_file, "input_file", "fields"), layout.bronze, by)
+    write_json_lines(L.quarantine_rows(records).select(*BRONZE_PARTITIONS, own_file, "input_file", "raw_record"), layout.quarantine, by)
+    counts = L.with_record_counts(L.rate_files(first)).filter(F.col("status") == "ok").select(
+        "file_id", "path", "dataset", F.col("delivery_date").alias("ingestion_date"), "ok_rows", "err_rows", F.lit(batch_id).alias("batch_id")
+    )
+    overwrite_partitions(counts, log_path, "batch_id")
 
 
 def start_ingest_new_deliveries(

@@ -57,7 +57,7 @@ def test_pagerank_matches_power_iteration(spark):
 def test_spelling_entities_equal_brute_force(spark):
     # Made-up airline spellings, including garbled and padded ones.
     values = ["Ventora Air", "ventora air", " Ventora Air\t", "Ventora Aír", "Ventora Airr", "VentoraAir", "Möller Jet", "MÃ¶ller Jet",
-              "Mxller Jet", "Short", "Shirt", "Air A", "   "]
+              "Mxller Jet", "Short", "Shirt", "Air A", "   ", "Long " * 600, "Long " * 300 + "x" + "Long " * 300, "Long " * 599 + "Lonk"]
     rows = [(v,) for v in values] + [("Ventora Air",)] * 3 + [(None,)]
     got = {r.raw: r for r in entities.canonicalize_spellings(spark.createDataFrame(rows, "Fluggesellschaft string"), "Fluggesellschaft").collect()}
 

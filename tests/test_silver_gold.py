@@ -4,9 +4,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from bookingflow import jobs
 from bookingflow.operators import momentum
 from bookingflow.plans import gold, silver
-from bookingflow.plans.datasets import SALES_CHANNEL
+from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL
 
 BRONZE = (
     "Vertriebskanal string, Produkttyp string, Fluggesellschaft string, Buchungsmonate string, Reisemonate string, "
@@ -100,3 +101,11 @@ def test_gold_build_and_incremental_refresh(spark, scratch):
     assert run.rows == 4
     months = {p.name for p in __import__("pathlib").Path(path).iterdir() if p.name.startswith("buchungsmonat=")}
     assert months == {"buchungsmonat=202501", "buchungsmonat=202502", "buchungsmonat=202503"}
+
+
+def test_run_metrics_of_a_silver_job(spark, tables_dir):
+    bronze = jobs.route_bronze(spark, tables_dir)
+    found = {r.ingestion_date: r for r in silver.silver_metrics(bronze, silver.silver_airports(bronze), AIRPORTS).collect()}
+    bad = {r.ingestion_date: r for r in jobs.airports_numeric_metrics(spark, tables_dir).collect()}
+    assert found.keys() == bad.keys() and sum(r.rows for r in found.values()) == bronze.count()
+    assert all((r.rows, r.bad_personen, r.bad_revenue) == tuple(bad[d])[1:] and 0 <= r.null_key_cols <= r.rows for d, r in found.items())

@@ -1,7 +1,8 @@
 import datetime as dt
 
-from bookingflow.plans.pipeline import Layout
-from bookingflow.streaming import intake
+from bookingflow.plans.gold import read_gold
+from bookingflow.plans.pipeline import Layout, read_bronze
+from bookingflow.streaming import gold_stream, intake
 
 SCHEMA = "file_id bigint, path string, arrived_at timestamp, declared_encoding string, byte_size bigint, content binary"
 ROOT = "file:///data/landing/FEED1"
@@ -12,6 +13,32 @@ def arrivals(spark, rows):
     return spark.createDataFrame([(i, p, t, None, len(c), bytearray(c)) for i, p, t, c in rows], SCHEMA)
 
 
+def test_intake_batches_may_be_empty_and_share_a_date(spark, scratch):
+    # Made-up files: two names with one dataset, date and folder, in two batches.
+    body = (HEADER + "Online;Nur Flug;Air A;202502;202503;1;2\n").encode()
+    layout = Layout(f"{scratch}/tables")
+    steps = [
+        [],
+        [(1, f"{ROOT}/Vertriebskanal_20250301.csv", dt.datetime(2025, 3, 1, 8), body)],
+        [(2, f"{ROOT}/Vertriebskanal_20250301_more.csv", dt.datetime(2025, 3, 1, 9), body)],
+    ]
+    for i, step in enumerate(steps):
+        intake.intake_batch(arrivals(spark, step), i, layout, f"{scratch}/landing")
+    assert sorted(r.file_id for r in intake.read_intake_log(spark, layout).collect()) == [1, 2]
+    assert read_bronze(spark, layout).count() == 2
+
+
+def test_gold_stream_keeps_feeds_that_deliver_on_one_date(spark, scratch):
+    day = dt.date(2025, 3, 1)
+    for i, feed in enumerate("AB"):
+        rows = [(f"Channel {feed}", "Flug", "Air", "202502", "202503", "1", "2", day, f"file:///{feed}/Vertriebskanal_20250301.csv")]
+        batch = spark.createDataFrame(rows, gold_stream.CHANNEL_BRONZE_SCHEMA)
+        gold_stream.refresh_batch(batch, i, f"{scratch}/silver", f"{scratch}/gold")
+        found = read_gold(spark, f"{scratch}/gold").collect()
+        assert sorted(r.vertriebskanal for r in found) == [f"Channel {f}" for f in "AB"[: i + 1]]
+        assert {r.data_version for r in found} == {"2025-03-01"}
+
+
 def test_intake_stream_survives_restarts(spark, scratch):
     # Made-up deliveries arriving over three steps; one path is rewritten later.
     body = (HEADER + "Online;Nur Flug;Air A;202502;202503;1;2\nshort\n").encode()
