@@ -90,11 +90,13 @@ class ChunkEncoder:
 
 
 def _passage_key(texts):
-    """The smallest chunk hash of each text; 0 for empty ones."""
+    """The smallest chunk hash of each text, mixed; 0 for empty ones. Long texts have many
+    chunks and so small hashes; mixing keeps them from meeting in a few tasks."""
     import pandas as pd
     import xxhash
 
-    return pd.Series([min((xxhash.xxh64_intdigest(c) for c in chunks(t)), default=0) >> 1 if t else 0 for t in texts], dtype="int64")
+    least = (min(map(xxhash.xxh64_intdigest, chunks(t))) if t else 0 for t in texts)
+    return pd.Series([k * 0x9E3779B97F4A7C15 % (1 << 63) for k in least], dtype="int64")
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
