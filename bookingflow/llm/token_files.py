@@ -81,7 +81,7 @@ def write_token_files(
             out.write(_npz(
                 bits=np.packbits(hashed.bits), n_bits=len(hashed.bits), sizes=hashed.sizes, fingerprint=fingerprints(key[slot].astype(np.uint64)),
                 part=file[first][slot], start=start[first][slot], length=length[first][slot],
-            ))
+            ))
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([len(key)], pa.int64())], ["index", "keys"])
 
     keyed = places.filter("key is not null").repartitionById(indexes, _index_of("key", indexes)).sortWithinPartitions("file", "start")

@@ -12,7 +12,7 @@ from bookingflow.llm.word_encoder import WordEncoder
 from bookingflow.plans.workspace import new_run_dir
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
-PARTS = ["a", "the", " ", "  ", "\n", "\t", "'s", "'", "é", "ß", "1", "23", "!!", "$$$", " ", " ", "\x1c", "\x85", "漢字", "🙂", "\r\n", " .", "l'été", "can't", "<|endoftext|>", "\x00", "_", "x"]
+PARTS = ["a", "the", " ", "  ", "\n", "\t", "'s", "'", "é", "ß", "1", "23", "!!", "$$$", " ", " ", "\x1c", "\x85", "漢字", "🙂", "\r\n", " .", "l'été", "can't", "<|endoftext|>", "\x00", "_", "x"]
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from bookingflow.sources.files import filesystem
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_BYTES", 700)
     same, long = "é" * 600, "".join(chr(33 + i * i % 90) for i in range(50_000))
-    pages = [(1, "u1", same), (2, "u\r\n2", same), (9, None, same), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "u", ""), (7, "u", long), (8, "u", "\r\n\r\n" * 300), (None, "u", "no id")]
+    pages = [(1, "u1", same), (2, "u\r\n2", same), (9, None, same), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "u", ""), (7, "u", long), (8, "u", "\r\n\r\n" * 300), (None, "u", "no id")]
     frame = spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, size int").repartition(3)
     folder = new_run_dir(spark, "archive-test")
     archives = warc.write_archives(frame, folder)

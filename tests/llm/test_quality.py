@@ -22,7 +22,7 @@ TEXTS = [
     None, "", " \t\n", "one", "a b c d e", "a b c d e a b c d e", "x " * 40, PROSE, PROSE + "\n" + PROSE,
     "a a a a a a b\n\n a a a a a a b", "é ß 🙂 z\x0by\x1cq " * 3, "l1 a\nl1 a\n\nl1 a \nl2", "p q r s t u v w " + "p q r s t n " * 3,
     " ".join(f"w{i % 97}" for i in range(3000)),
-]
+]
 
 
 def test_counts_equal_plain_python(spark):
