@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 HIDDEN = 12
 WORD_BYTES = 24  # longer words are read in pieces
-# The training sample: this many documents of each language at most, and words of each.
+# The training sample: this many different texts of each language at most, and words of each.
 TRAINING_DOCUMENTS = 300
 TRAINING_WORDS = 100
 WORDS_KEPT = 500_000
@@ -175,22 +175,44 @@ class DocumentScorer:
         return labels, scores
 
 
+def _training_texts(rows: DataFrame, seed: int) -> dict[str, list[list[str]]]:
+    """Words of the texts to train on, for every label of ``rows``: its
+    ``TRAINING_DOCUMENTS`` different texts with the smallest hashes, or all if it has fewer.
+
+    Copies count once, so a text with very many of them displaces no other."""
+    rows = rows.withColumn("hash", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
+    bits = F.length(F.bin("hash"))
+    sizes: dict[str, dict[int, int]] = {}
+    for label, n_bits, n in rows.select("label", "hash").distinct().groupBy("label", bits.alias("bits")).count().collect():
+        sizes.setdefault(label, {})[n_bits] = n
+    if len(sizes) < 2:
+        return {label: [] for label in sizes}
+    # The smallest hashes are those of fewest bits: how many bits give a label enough texts.
+    most = {}
+    for label, own in sizes.items():
+        texts = 0
+        for n_bits in sorted(own):
+            if texts < TRAINING_DOCUMENTS:
+                texts, most[label] = texts + own[n_bits], n_bits
+    enough = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])
+    # Words in an order that depends on the text alone, so that any copy gives the same.
+    mixed = F.array_sort(F.transform(F.split("text", r"\s+"), lambda w, i: F.struct(F.xxhash64(F.lit(seed), i).alias("at"), w.alias("word"))))
+    picked = rows.filter(bits <= enough[F.col("label")]).select("label", "hash", F.slice(mixed, 1, TRAINING_WORDS)["word"].alias("words"))
+    found: dict[str, list] = {label: [] for label in sizes}
+    for label, hash_, words in picked.dropDuplicates(["label", "hash"]).collect():
+        found[label].append((hash_, words))
+    return {label: [words for _, words in sorted(own)[:TRAINING_DOCUMENTS]] for label, own in found.items()}
+
+
 def train_model(labelled: DataFrame, text_column: str = "text", label_column: str = "lang", seed: int = 0) -> LanguageModel:
-    """Trains on a bounded sample of the rows of ``labelled`` that have text and label: up
-    to about ``TRAINING_DOCUMENTS`` of each label, chosen by their text's hash, and
+    """Trains on a bounded sample of the rows of ``labelled`` that have text and label:
+    ``TRAINING_DOCUMENTS`` different texts of each label, chosen by their hash, and
     ``TRAINING_WORDS`` words from all over each text. Labels come from all rows."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).filter("text is not null and label is not null")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    labels = sorted(counts)
+    texts = _training_texts(rows, seed)
+    labels = sorted(texts)
     model = LanguageModel(labels, seed)
-    if len(labels) < 2:
-        return model
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, TRAINING_DOCUMENTS / n))])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) * 2.0**-53
-    picked = rows.filter(draw < share[F.col("label")])
-    words = F.slice(F.shuffle(F.split("text", r"\s+"), seed), 1, TRAINING_WORDS)
-    sample = picked.select("label", words.alias("words")).limit(2 * TRAINING_DOCUMENTS * len(labels)).collect()
-    pairs = sorted((w.encode()[:WORD_BYTES], labels.index(r["label"])) for r in sample for w in r["words"] if _LETTER.search(w))
+    pairs = sorted((w.encode()[:WORD_BYTES], k) for k, label in enumerate(labels) for words in texts[label] for w in words if _LETTER.search(w))
     if pairs:
         model.train([w for w, _ in pairs], np.array([k for _, k in pairs]), seed=seed)
     return model

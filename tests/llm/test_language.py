@@ -56,3 +56,16 @@ def test_odd_rows(spark):
     empty = docs.limit(0)
     assert language.predict_languages(empty, language.train_model(empty)).count() == 0
     assert {r.lang_pred for r in language.predict_languages(docs, language.train_model(empty)).collect()} == {"und"}
+
+
+def test_copies_displace_no_text_from_training(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 20)
+    seen = []
+    monkeypatch.setattr(language.LanguageModel, "train", lambda self, words, labels, seed: seen.extend(zip(words, labels)))
+    # Made-up words; one text has nearly all rows of its language.
+    few = ["eins", "zwei", "drei", "vier"]
+    rows = [("oft", "de")] * 5000 + [(w, "de") for w in few] + [(f"en{i}", "en") for i in range(300)] + [("un", "fr")]
+    language.train_model(spark.createDataFrame(rows, "text string, lang string").repartition(3))
+    assert sorted(w.decode() for w, k in seen if k == 0) == sorted(["oft", *few])
+    assert len({w for w, k in seen if k == 1}) == len([w for w, k in seen if k == 1]) == 20
+    assert [w for w, k in seen if k == 2] == [b"un"]
