@@ -21,7 +21,9 @@ from bookingflow.llm.labelled_pages import LABELLED_PAGES
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold blocks and say what kind of blocks.
 HOLDERS = frozenset("address article aside body div dl figure footer form header main menu nav ol section table ul".split())
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title|head"
+UNSEEN = "script|style|noscript|template|iframe|textarea|select|title|head"
+# Elements left out with what they hold, if they are closed. Left open, only their tag is.
+LEFT_OUT = "svg|math|object|button"
 SIDE_ELEMENTS = frozenset("nav footer aside form menu".split())
 SIDE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|aside|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*"
@@ -29,7 +31,8 @@ SIDE_NAMES = re.compile(
 )
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b(?:[^>]*>).*?(?:</(?P=unseen)\s*>|(?=<body\b)|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})(?=[\s/>])(?:[^>]*>).*?(?:</(?P=unseen)\s*>|(?=<body\b)|\Z)"
+    rf"|<(?P<end>/?)(?P<left_out>{LEFT_OUT})(?=[\s/>])(?P<attributes>(?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)>"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)/?>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -50,6 +53,26 @@ def _kind(name: str, attributes: str, within: tuple[int, int]) -> tuple[int, int
     return side, article
 
 
+def _ends(tags: list[re.Match]) -> dict[int, int]:
+    """The number of the end tag of each closed ``LEFT_OUT`` element, by that of its tag."""
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {name: [] for name in LEFT_OUT.split("|")}
+    for i, m in enumerate(tags):
+        if not m["left_out"]:
+            continue
+        name = m["left_out"].lower()
+        if m["end"]:
+            if started[name]:
+                ends[started[name].pop()] = i
+        elif name in ("svg", "math") and m["attributes"].endswith("/"):
+            ends[i] = i
+        else:
+            if name == "button":  # buttons hold no buttons: the one before was left open
+                started[name].clear()
+            started[name].append(i)
+    return ends
+
+
 def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int]]:
     """``(text, words, linked words, side, article)`` of each block in page order. White
     space inside a block is one space, character references are decoded."""
@@ -72,13 +95,16 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int]]:
         parts.clear()
         linked = 0
 
-    at = 0
-    for m in _MARKUP.finditer(page):
+    tags = list(_MARKUP.finditer(page))
+    ends, at = _ends(tags), 0
+    for i, m in enumerate(tags):
+        if m.start() < at:  # in an element that is left out
+            continue
         text(page[at : m.start()])
-        at = m.end()
+        at = tags[ends.get(i, i)].end()
         name = (m["name"] or "").lower()
         if not name:
-            if m["unseen"]:
+            if m["unseen"] or m["left_out"]:
                 end()
             continue
         if name == "a":

@@ -69,3 +69,14 @@ def test_tree_fits_its_labels_and_splits_by_impurity():
 def test_odd_markup_keeps_its_text():
     assert [b[0] for b in main_text.text_blocks('<p title="a > b">x</p> 1 < 2 <br/>y<div>z')] == ["x", "1 < 2 y", "z"]
     assert [b[0] for b in main_text.text_blocks("<p>a<!-- <p>b</p> -->c <em>d</em>e</p><style>p{}</style>f")] == ["ac de", "f"]
+
+
+def test_elements_without_end_tag_hide_no_later_text():
+    def texts(page):
+        return [b[0] for b in main_text.text_blocks(page)]
+
+    for icon in ("<svg/>", '<svg class="[&>path]:fill" />', "<math/>", "<SVG viewBox='0 0 1 1'/>", "<svg-icon name=x></svg-icon>", "<object data=x>", "<button>", "<svg>"):
+        assert texts(f"<p>a</p>{icon}<p>b</p><p>c</p>") == ["a", "b", "c"], icon
+        assert texts(f"<p>a</p>{icon}<p>b</p><svg><text>x</text></svg><button>y</button><object>z</object><p>c</p>") == ["a", "b", "c"], icon
+    assert texts("<p>a</p><button>Share<p>b</p><button>Like</button>c") == ["a", "Share", "b", "c"]
+    assert texts("<p>a</p><svg><g><svg/><text>x</text></g><svg>y</svg>z</svg>b<object>x<object>y</object>z</object>c") == ["a", "b", "c"]
