@@ -4,7 +4,8 @@ Texts are equal when identical after each run of ASCII white space became one sp
 64-bit hash space is dealt to owner tasks in equal ranges. An owner reads its texts in
 hash order, compares the bytes of those that share a hash, and writes one entry for each
 different text into buckets. A full bucket is split by the next bit of the hash, which
-doubles the part of the directory that it covers. Every document then looks its text up.
+doubles the part of the directory that it covers. Every document then finds its bucket in
+the directory by its hash and looks its text up there.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ class Buckets:
                 later = [e for e in self.open if (e[0] ^ h) >> (64 - self.depth) == 0]
                 self.open = self.open[: len(self.open) - len(later)]
                 done += self.close()
-                self.open, self.prefix = later, h
+                self.open, self.prefix = later, later[0][0]
         return done
 
 
@@ -162,6 +163,17 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return written(entries, "exact-index")
 
 
+def _in_buckets(own: DataFrame, index: DataFrame) -> DataFrame:
+    """``own`` with ``bucket``, found by ``hash`` in the directory: the bucket whose prefix
+    are the first ``depth`` bits of the hash."""
+    directory = index.select("bucket", "depth").distinct()
+    depths = sorted(r["depth"] for r in directory.select("depth").distinct().collect())
+    if not depths:
+        return own.withColumn("bucket", F.lit(0).cast("long"))
+    places = [F.struct(F.shiftleft(F.shiftrightunsigned("hash", 64 - d), 64 - d).alias("bucket"), F.lit(d).alias("depth")) for d in depths]
+    return own.select("*", F.inline(F.array(*places))).join(F.broadcast(directory), ["bucket", "depth"]).drop("depth")
+
+
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``id``, ``keep_id`` (the smallest id with an equal text),
     ``group_size``, ``kept`` (it is that document) and ``text_sha256`` of the normalised
@@ -171,9 +183,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     ``drop_exact_duplicates`` leaves one. Ids may be null; a text that only such rows have
     has a null ``keep_id`` and they are kept.
     """
-    index = build_index(docs, id_column, text_column).select("text_sha256", "keep_id", "group_size")
-    own = docs.select(F.col(id_column).alias("id"), F.sha2(normalised(text_column).cast("binary"), 256).alias("text_sha256"))
-    found = own.join(index, "text_sha256")
+    index = build_index(docs, id_column, text_column)
+    normal = docs.select(F.col(id_column).alias("id"), normalised(text_column).cast("binary").alias("text"))
+    own = normal.select("id", F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("text_sha256"))
+    found = _in_buckets(own, index).join(index.select("bucket", "text_sha256", "keep_id", "group_size"), ["bucket", "text_sha256"])
     return found.select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
