@@ -135,6 +135,44 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str, run_id: str |
     return gold.refresh_gold_for_latest(spark, history, gold_path, run_id or today())
 
 
+def gold_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold rows, with their numbers of copies, that a downstream copy has to remove and
+    to add after the newest delivery date."""
+    return gold.latest_change_feed(written(channel_silver(spark, tables_dir), "silver"))
+
+
+def gold_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, data versions and write time of every gold partition after the newest delivery
+    date came in by a refresh."""
+    root = new_run_dir(spark, "audit")
+    silver_path, gold_path = f"{root}/silver/{SALES_CHANNEL.table}", f"{root}/gold/{gold.GOLD_TABLE}"
+    silver.write_silver(spark, channel_silver(spark, tables_dir), silver_path)
+    history = gold.read_history(spark, silver_path)
+    dates = history.select("ingestion_date").distinct().orderBy(F.col("ingestion_date").desc()).limit(2).collect()
+    if not dates:
+        gold.build_gold(spark, history, gold_path, today())
+        return gold.partition_audit(spark, gold_path)
+    latest, before = dates[0][0], dates[-1][0]
+    gold.build_gold(spark, history.filter(F.col("ingestion_date") < F.lit(latest)), gold_path, before.isoformat())
+    written_before = gold.latest_write(spark, gold_path)
+    gold.refresh_gold_for_latest(spark, history, gold_path, latest.isoformat())
+    return gold.partition_audit(spark, gold_path, written_before)
+
+
+def withdraw_bad_deliveries(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Loads every sales-channel delivery into silver and gold, takes those that the quality
+    gate rates ``drop`` out again and returns the gold table. The withdrawn deliveries and
+    their row counts are stored beside it."""
+    root = new_run_dir(spark, "withdraw")
+    silver_path, gold_path = f"{root}/silver/{SALES_CHANNEL.table}", f"{root}/gold/{gold.GOLD_TABLE}"
+    run_id = run_id or today()
+    silver.write_silver(spark, channel_silver(spark, tables_dir), silver_path)
+    gold.build_gold(spark, gold.read_history(spark, silver_path), gold_path, run_id)
+    bad = quality_gate(spark, tables_dir).filter("decision = 'drop'")
+    gold.withdraw_deliveries(spark, bad, silver_path, gold_path, run_id).write.parquet(f"{root}/withdrawn")
+    return gold.read_gold(spark, gold_path)
+
+
 def route_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold change rule applied to route slices of the airports silver data."""
     return momentum.route_month_over_month(airports_silver(spark, tables_dir))

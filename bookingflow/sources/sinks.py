@@ -5,7 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Spark names the folder of an empty text as that of NULL. This column of the files tells
+# them apart; it is NULL in all other rows.
+BLANK_PARTITION = "_blank_partition"
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str], max_records_per_file: int | None = None) -> None:
@@ -21,11 +27,23 @@ def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str], max_
     w.parquet(path)
 
 
+def marked_blanks(df: DataFrame, by: str) -> DataFrame:
+    """Rows to be written partitioned by the text column ``by``, with blank values marked,
+    so that :func:`read_partitioned` gives them back."""
+    return df.withColumn(BLANK_PARTITION, F.when(F.col(by) == "", ""))
+
+
+def read_partitioned(spark: SparkSession, schema: StructType, path: str, by: str) -> DataFrame:
+    """A table written from :func:`marked_blanks`."""
+    stored = spark.read.schema(StructType([*schema.fields]).add(BLANK_PARTITION, "string")).parquet(path)
+    return stored.withColumn(by, F.coalesce(by, BLANK_PARTITION)).select(*schema.names)
+
+
 def write_clustered(df: DataFrame, path: str, by: str, max_records_per_file: int | None = None) -> None:
     """Shuffles on ``by`` so each partition value is written by one task, then replaces the
     partition values present. ``max_records_per_file`` splits large values into several
     files of that task."""
-    overwrite_partitions(df.repartition(by), path, by, max_records_per_file)
+    overwrite_partitions(marked_blanks(df, by).repartition(by), path, by, max_records_per_file)
 
 
 def replace_owned(rows: DataFrame, path: str, by: Sequence[str], owned: DataFrame, file_format: str = "parquet") -> None:
@@ -34,7 +52,7 @@ def replace_owned(rows: DataFrame, path: str, by: Sequence[str], owned: DataFram
     do; all other partitions stay."""
     by = list(by)
     rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
-    present = {tuple(r) for r in rows.select(*by).distinct().collect()}
+    present = {tuple(v or None for v in r) for r in rows.select(*by).distinct().collect()}
     empty_partitions(rows, path, by, {tuple(r) for r in owned.select(*by).distinct().collect()} - present, file_format)
 
 
