@@ -9,12 +9,13 @@ write tables write them to a fresh folder under the session's ``spark.checkpoint
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookingflow.operators import analytics, entities, graph, landing_reports, momentum, quality, sketches, snapshot, timeseries
-from bookingflow.plans import gold, pipeline, silver
+from bookingflow.plans import gold, pipeline, runs, silver
 from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL, TOUR_OPERATOR, DatasetSpec
 from bookingflow.plans.workspace import new_run_dir, written
 from bookingflow.sources import landing as landing_source
@@ -448,11 +449,37 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report of running every valid landing file, in arrival order, through the
-    pipeline entry point; the tables are written by a bulk backfill of the same files."""
+    """Runs every valid landing file, in order of arrival, through bronze, silver and, for
+    sales channels, gold, and reports the rows that each run found in the tables."""
     zone, root = _landed(spark, tables_dir, "runs")
-    pipeline.backfill(spark, zone, pipeline.Layout(root), today())
-    return pipeline.run_report(spark, zone)
+    return runs.run_report(zone, runs.run_deliveries(spark, zone, pipeline.Layout(root)))
+
+
+class _Stopped(Exception):
+    """Ends a run on purpose."""
+
+
+def resume_stopped_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops a run over the landing zone after the bronze stage of the file in its middle,
+    completes it with a second run and returns the ledger of finished stages."""
+    zone, root = _landed(spark, tables_dir, "resume")
+    layout = pipeline.Layout(root)
+    ok = [f["file_id"] for f in runs.arrivals(zone) if f["status"] == "ok"]
+
+    def stop(file, stage):
+        if (file["file_id"], stage) == (ok[(len(ok) - 1) // 2], "bronze"):
+            raise _Stopped
+
+    with suppress(_Stopped):
+        runs.run_deliveries(spark, zone, layout, after_stage=stop)
+    return runs.run_deliveries(spark, zone, layout).filter("error is null").select("file_id", "stage", "run", "rows")
+
+
+def gated_landing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes arriving sales-channel files only if they pass the quality gate, and reports
+    the outcome of each with the rows in gold after it."""
+    zone, root = _landed(spark, tables_dir, "gated")
+    return runs.run_gated(spark, zone, pipeline.Layout(root)).select("file_id", "path", "outcome", "records", "bad_share", "published_rows")
 
 
 def backfill_landing_zone(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:

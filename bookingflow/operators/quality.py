@@ -115,6 +115,12 @@ def bad_row(keys: Sequence[str], numbers: Sequence[str]) -> Column:
     return cond
 
 
+def gate_decision(bad_share: Column, quarantine: float = QUARANTINE_SHARE, drop: float = DROP_SHARE) -> Column:
+    """``drop`` above ``drop``, ``quarantine`` above ``quarantine``, else ``accept``; a share
+    at a threshold takes the milder decision."""
+    return F.when(bad_share > drop, "drop").when(bad_share > quarantine, "quarantine").otherwise("accept")
+
+
 def quality_gate(
     bronze: DataFrame,
     is_bad: Column,
@@ -122,13 +128,10 @@ def quality_gate(
     quarantine: float = QUARANTINE_SHARE,
     drop: float = DROP_SHARE,
 ) -> DataFrame:
-    """Per delivery: rows, bad rows, bad share and a decision: ``drop`` above ``drop``,
-    ``quarantine`` above ``quarantine``, else ``accept`` (a share at a threshold takes the
-    milder decision)."""
+    """Per delivery: rows, bad rows, bad share and the decision of :func:`gate_decision`."""
     agg = bronze.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_bad).alias("bad_rows"))
     share = (F.col("bad_rows") / F.col("rows")).cast("double")
-    decision = F.when(share > drop, "drop").when(share > quarantine, "quarantine").otherwise("accept")
-    return agg.select("*", share.alias("bad_share"), decision.alias("decision"))
+    return agg.select("*", share.alias("bad_share"), gate_decision(share, quarantine, drop).alias("decision"))
 
 
 def apply_quality_gate(bronze: DataFrame, decisions: DataFrame, by: str = "input_file") -> tuple[DataFrame, DataFrame]:

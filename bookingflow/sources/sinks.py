@@ -56,12 +56,18 @@ def replace_owned(rows: DataFrame, path: str, by: Sequence[str], owned: DataFram
     empty_partitions(rows, path, by, {tuple(r) for r in owned.select(*by).distinct().collect()} - present, file_format)
 
 
+def replace_partition(rows: DataFrame, path: str, by: Sequence[str], values: Sequence, file_format: str = "parquet") -> None:
+    """Replaces one partition of a table with ``rows``, which may be none and don't have the
+    partition columns."""
+    folder = "/".join(f"{c}={partition_value(v)}" for c, v in zip(by, values))
+    rows.write.format(file_format).mode("overwrite").save(f"{path}/{folder}")
+
+
 def empty_partitions(like: DataFrame, path: str, by: Sequence[str], partitions: Iterable[tuple], file_format: str = "parquet") -> None:
     """Leaves the given partitions of a table, rows of which look ``like`` these, empty."""
     empty = like.drop(*by).limit(0)
     for values in partitions:
-        folder = "/".join(f"{c}={partition_value(v)}" for c, v in zip(by, values))
-        empty.write.format(file_format).mode("overwrite").save(f"{path}/{folder}")
+        replace_partition(empty, path, by, values, file_format)
 
 
 def partition_value(value) -> str:

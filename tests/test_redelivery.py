@@ -97,15 +97,3 @@ def test_a_folder_of_csv_files_ends_in_gold(spark, scratch):
         "A/Vertriebskanal_20250401.csv": (1, 0, None, "failed: a column is missing"),
         "A/Vertriebskanal_20250501.csv": (None, None, None, "skipped: empty"),
     }
-
-
-def test_bulk_report_equals_runs_one_by_one(spark, scratch):
-    layout = pipeline.Layout(scratch)
-    deliveries = [("A", "20250301", [*GOOD, "short"]), ("B", "20250301", GOOD[:1]), ("A", "20250201", GOOD), ("A", "20250301", GOOD[:1])]
-    runs = [tuple(deliver(spark, layout, i, *d)) for i, d in enumerate(deliveries, 1)]
-    zone = None
-    for i, (feed, date, lines) in enumerate(deliveries, 1):
-        content = "\n".join([HEADER, *lines]).encode()
-        row = (i, f"file:///data/landing/{feed}/Vertriebskanal_{date}.csv", dt.datetime(2025, 5, i), "UTF-8", len(content), bytearray(content))
-        zone = spark.createDataFrame([row], SCHEMA) if zone is None else zone.union(spark.createDataFrame([row], SCHEMA))
-    assert sorted(map(tuple, pipeline.run_report(spark, zone).collect())) == runs
