@@ -448,6 +448,15 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.select("ingestion_date", "input_file", "fields")
 
 
+def rescue_misencoded_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the valid deliveries, then those rejected for their charset as windows-1252, and
+    returns the bronze rows of the latter."""
+    zone, root = _landed(spark, tables_dir, "rescue")
+    layout = pipeline.Layout(root)
+    pipeline.ingest_bronze(spark, zone, layout)
+    return pipeline.rescue_misencoded(spark, zone, layout).select("ingestion_date", "input_file", "fields")
+
+
 def run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs every valid landing file, in order of arrival, through bronze, silver and, for
     sales channels, gold, and reports the rows that each run found in the tables."""

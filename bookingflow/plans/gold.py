@@ -103,7 +103,7 @@ def build_gold(
         months = lambda rows: {r[0] or None for r in rows.select("buchungsmonat").distinct().collect()}
         lost = months(read_gold(spark, gold_path)) - months(history)
         empty_partitions(marked_blanks(gold, "buchungsmonat"), gold_path, ["buchungsmonat"], [(m,) for m in lost])
-    rows = int(obs.get["rows"])
+    rows = 0 if history.isEmpty() else int(obs.get["rows"])  # Spark observes nothing on its way to no rows
     log.info("gold run %s: %s rows", run_id, rows)
     overwrite_partitions(spark.range(1).select(F.lit(rows).cast("long").alias("rows"), F.lit(run_id).alias("run_id")), f"{gold_path}_runs", "run_id")
     return GoldRun(read_gold(spark, gold_path), rows)

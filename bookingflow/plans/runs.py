@@ -19,7 +19,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bookingflow.operators.quality import gate_decision
@@ -44,18 +44,15 @@ def read_ledger(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def _note(spark: SparkSession, layout: Layout, **entry) -> None:
-    names = [f.split()[0] for f in LEDGER_SCHEMA.split(", ")]
-    rows = [tuple(entry.get(n) for n in names)] if entry else []
-    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{layout.root}/ledger")
+    columns = [F.lit(entry.get(name)).cast(kind).alias(name) for name, kind in (f.split() for f in LEDGER_SCHEMA.split(", "))]
+    spark.range(0, 1 if entry else 0, 1, 1).select(*columns).write.mode("append").parquet(f"{layout.root}/ledger")
 
 
 def arrivals(landing: DataFrame) -> list[Row]:
     """Metadata of every arrival in order: ``file_id``, ``path``, ``dataset``, ``feed``,
     ``delivery_date``, ``status`` and ``complete`` (its silver job finds all columns)."""
-    rated = L.rate_files(landing)
-    headers = file_headers(rated.filter("status = 'ok'"))
-    complete = headers.select("file_id", silver_ok(headers).alias("complete"))
-    files = rated.select("file_id", "path", "dataset", "feed", "delivery_date", "status", "arrived_at").join(complete, "file_id", "left")
+    headers = file_headers(L.rate_files(landing), keep=("path", "status"))
+    files = headers.select("file_id", "path", "dataset", "feed", "delivery_date", "status", "arrived_at", silver_ok(headers).alias("complete"))
     return files.orderBy("arrived_at", "file_id").collect()
 
 
@@ -63,30 +60,33 @@ def _partition(file: Row, by: tuple[str, ...]) -> list:
     return [file["delivery_date" if c == "ingestion_date" else c] for c in by]
 
 
-def to_bronze(landing: DataFrame, file: Row, layout: Layout) -> tuple[int, int]:
-    """Lands one file: its good records in bronze, its malformed ones in the quarantine.
-    Returns how many there are of each."""
-    records = L.split_records(L.ok_files(landing.filter(F.col("file_id") == file["file_id"]))).persist(StorageLevel.MEMORY_AND_DISK)
-    place, found = _partition(file, BRONZE_PARTITIONS), []
+def to_bronze(ok: DataFrame, file: Row, layout: Layout) -> tuple[int, int]:
+    """Lands one of the ``ok`` files: its good records in bronze, its malformed ones in the
+    quarantine. Returns how many there are of each."""
+    records = L.split_records(ok.filter(F.col("file_id") == file["file_id"])).persist(StorageLevel.MEMORY_AND_DISK)
+    place, is_good = _partition(file, BRONZE_PARTITIONS), F.col("n_fields") == F.col("header_fields")
     try:
-        for rows, path, kind in ((L.bronze_rows(records), layout.bronze, "parquet"), (L.quarantine_rows(records), layout.quarantine, "json")):
-            seen = Observation()
-            kept = rows.select("input_file", "fields" if kind == "parquet" else "raw_record").observe(seen, F.count(F.lit(1)).alias("n"))
-            replace_partition(kept, path, BRONZE_PARTITIONS, place, kind)
-            found.append(seen.get["n"])
+        good, malformed = records.agg(F.count_if(is_good), F.count_if(~is_good)).first()
+        replace_partition(L.bronze_rows(records).select("input_file", "fields"), layout.bronze, BRONZE_PARTITIONS, place)
+        replace_partition(L.quarantine_rows(records).select("input_file", "raw_record"), layout.quarantine, BRONZE_PARTITIONS, place, "json")
     finally:
         records.unpersist()
-    return tuple(found)
+    return good, malformed
 
 
 def to_silver(spark: SparkSession, file: Row, layout: Layout) -> int:
     """The silver rows of one file, from its bronze partition; returns their number. A file
     that lacks a column has none, so that its date keeps none of an earlier arrival."""
-    spec, seen = SPECS[file["dataset"]], Observation()
-    own = [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(BRONZE_PARTITIONS, _partition(file, BRONZE_PARTITIONS))]
-    rows = silver_from_bronze(read_bronze(spark, layout).filter(own[0] & own[1] & own[2]), spec)
-    replace_partition(rows.drop(*SILVER_PARTITIONS).observe(seen, F.count(F.lit(1)).alias("n")), layout.silver(spec), SILVER_PARTITIONS, _partition(file, SILVER_PARTITIONS))
-    return seen.get["n"]
+    spec = SPECS[file["dataset"]]
+
+    def own(table: DataFrame, by: tuple[str, ...]) -> DataFrame:
+        for column, value in zip(by, _partition(file, by)):
+            table = table.filter(F.col(column).eqNullSafe(F.lit(value)))
+        return table
+
+    rows = silver_from_bronze(own(read_bronze(spark, layout), BRONZE_PARTITIONS), spec)
+    replace_partition(rows.drop(*SILVER_PARTITIONS), layout.silver(spec), SILVER_PARTITIONS, _partition(file, SILVER_PARTITIONS))
+    return own(spark.read.schema(rows.schema).parquet(layout.silver(spec)), SILVER_PARTITIONS).count()
 
 
 def to_gold(spark: SparkSession, file: Row, layout: Layout) -> gold_plan.GoldRun:
@@ -114,12 +114,13 @@ def run_deliveries(spark: SparkSession, landing: DataFrame, layout: Layout, afte
         if after_stage:
             after_stage(file, stage)
 
+    ok = written(L.ok_files(landing).drop("content"), "decoded")
     for file in arrivals(landing):
         id_, is_known = file["file_id"], file["dataset"] in SPECS
         if file["status"] != "ok":
             continue
         if (id_, "bronze") not in done:
-            good, malformed = to_bronze(landing, file, layout)
+            good, malformed = to_bronze(ok, file, layout)
             if not is_known:
                 log.warning("%s: unknown dataset, landed in bronze only", file["path"])
             finish(file, "bronze", rows=good, malformed=malformed)
@@ -189,14 +190,15 @@ def run_gated(spark: SparkSession, landing: DataFrame, layout: Layout) -> DataFr
     the rows in gold after each arrival. The same report is stored under ``gate_report``.
     """
     judged = written(gate_files(landing), "gate")
-    held = landing.join(judged.filter("outcome = 'quarantine'").select("file_id"), "file_id", "left_semi")
-    L.split_records(L.ok_files(held)).select("file_id", "path", "record_no", "raw_record").write.mode("overwrite").partitionBy("file_id").parquet(f"{layout.root}/review")
+    ok = written(L.ok_files(landing.join(judged.filter("outcome in ('accept', 'quarantine')").select("file_id"), "file_id", "left_semi")).drop("content"), "decoded")
+    held = ok.join(judged.filter("outcome = 'quarantine'").select("file_id"), "file_id", "left_semi")
+    L.split_records(held).select("file_id", "path", "record_no", "raw_record").write.mode("overwrite").partitionBy("file_id").parquet(f"{layout.root}/review")
     files = {f["file_id"]: f for f in arrivals(landing.join(judged.filter("outcome = 'accept'").select("file_id"), "file_id", "left_semi"))}
     published, after = 0, []
     for row in judged.orderBy("arrived_at", "file_id").select("file_id", "path", "reason").collect():
         file = files.get(row["file_id"])
         if file:
-            to_bronze(landing, file, layout)
+            to_bronze(ok, file, layout)
             to_silver(spark, file, layout)
             published = to_gold(spark, file, layout).rows
         else:

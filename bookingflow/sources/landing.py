@@ -6,8 +6,9 @@ announced none), ``byte_size`` and ``content`` (the bytes). :func:`read_landing_
 builds it from a folder with Spark's ``binaryFile`` source; an arrivals table with the
 same columns works as well.
 
-Files are parsed with Spark expressions only: each file is one row, so files are parsed
-in parallel across tasks, and records are exploded from there.
+Files are parsed with Spark expressions: each file is one row, so files are parsed in
+parallel across tasks, and records are exploded from there. Only files in a charset other
+than UTF-8, ISO-8859-1, US-ASCII and windows-1252 are decoded by Python, inside the tasks.
 
 Parsing rules: decode with the declared charset, else UTF-8; a leading byte-order mark
 and a CR before a line end are not data; line one is the header; fields split on ``;``;
@@ -95,8 +96,8 @@ def _magic(content: Column, hex_prefix: str) -> Column:
     return F.substring(content, 1, n) == F.unhex(F.lit(hex_prefix))
 
 
-def _charset(declared: Column) -> Column:
-    enc = F.upper(F.trim(F.coalesce(declared, F.lit("UTF-8"))))
+def _charset(enc: Column) -> Column:
+    """The charset that Spark expressions decode; NULL for all others."""
     return (
         F.when(enc.isin(*UTF8_NAMES), "UTF-8")
         .when(enc.isin(*LATIN1_NAMES), "ISO-8859-1")
@@ -105,6 +106,19 @@ def _charset(declared: Column) -> Column:
     )
 
 
+def _decoded_by_python(contents, charsets):
+    """Texts in any charset that Python knows; None for unknown ones and invalid bytes."""
+    import pandas as pd
+
+    texts = []
+    for content, charset in zip(contents, charsets):
+        try:
+            texts.append(None if content is None else bytes(content).decode(charset))
+        except (LookupError, ValueError):
+            texts.append(None)
+    return pd.Series(texts, dtype="object")
+
+
 def _decodable(content: Column, charset: Column) -> Column:
     raw = content.cast("string")
     return (
@@ -112,7 +126,7 @@ def _decodable(content: Column, charset: Column) -> Column:
         .when(charset == "ISO-8859-1", F.lit(True))
         .when(charset == "US-ASCII", ~F.decode(content, "ISO-8859-1").rlike(r"[\x{80}-\x{FF}]"))
         .when(charset == "windows-1252", ~F.decode(content, "ISO-8859-1").rlike(r"[\x{81}\x{8D}\x{8F}\x{90}\x{9D}]"))
-        .otherwise(F.lit(False))
+        .otherwise(F.lit(True))  # Python tells
     )
 
 
@@ -124,8 +138,12 @@ def _decoded(content: Column, charset: Column) -> Column:
         .when(charset == "windows-1252", F.translate(latin, WINDOWS_BYTES, WINDOWS_CHARACTERS))
         .otherwise(F.decode(body, "UTF-8"))
     )
-    text = F.regexp_replace(text, r"^\x{FEFF}", "")
-    return F.regexp_replace(text, r"\r(?=\n|$)", "")
+    return _cleaned(text)
+
+
+def _cleaned(text: Column) -> Column:
+    """Decoded text without a byte-order mark and without CR before line ends."""
+    return F.regexp_replace(F.regexp_replace(text, r"^\x{FEFF}", ""), r"\r(?=\n|$)", "")
 
 
 def rate_files(landing: DataFrame) -> DataFrame:
@@ -133,18 +151,21 @@ def rate_files(landing: DataFrame) -> DataFrame:
     (the decoded content, NULL unless the bytes are a decodable CSV).
 
     ``status`` is ``wrong_type`` (name not ``.csv``, zip, gzip or PDF bytes, or a NUL
-    byte), else ``bad_encoding`` (bytes invalid in the declared charset, UTF-8 if none),
+    byte, which only files declared as UTF-16 or UTF-32 may hold), else ``bad_encoding``
+    (bytes invalid in the declared charset, UTF-8 if none, or a charset that nobody knows),
     else ``empty`` (no bytes, or no non-blank line after the first), else ``ok``.
     """
     content = F.col("content")
+    enc = F.upper(F.trim(F.coalesce("declared_encoding", F.lit("UTF-8"))))
     wrong_type = (
         ~F.lower(file_name()).endswith(".csv")
         | _magic(content, ZIP_MAGIC)
         | _magic(content, GZIP_MAGIC)
         | _magic(content, PDF_MAGIC)
-        | (F.instr(content.cast("string"), F.unhex(F.lit("00")).cast("string")) > 0)
+        | ((F.instr(content.cast("string"), F.unhex(F.lit("00")).cast("string")) > 0) & ~enc.rlike("^UTF[-_ ]?(16|32)"))
     )
-    charset = _charset(F.col("declared_encoding"))
+    charset = _charset(enc)
+    by_python = F.pandas_udf(_decoded_by_python, "string")(F.when(charset.isNull() & ~wrong_type, content), enc)
     staged = landing.select(
         "*",
         dataset_of().alias("dataset"),
@@ -152,8 +173,11 @@ def rate_files(landing: DataFrame) -> DataFrame:
         feed_of().alias("feed"),
         F.when(wrong_type, "wrong_type").when(~_decodable(content, charset), "bad_encoding").alias("_pre"),
         charset.alias("_charset"),
+        by_python.alias("_by_python"),
     )
-    text = F.when(F.col("_pre").isNull(), _decoded(content, F.col("_charset")))
+    foreign = F.col("_charset").isNull()
+    staged = staged.withColumn("_pre", F.coalesce("_pre", F.when(foreign & F.col("_by_python").isNull(), "bad_encoding")))
+    text = F.when(F.col("_pre").isNull(), F.when(foreign, _cleaned(F.col("_by_python"))).otherwise(_decoded(content, F.col("_charset"))))
     staged = staged.select("*", text.alias("text"))
     lines = F.split(F.col("text"), "\n")
     n_lines = F.size(F.filter(lines, lambda line, i: (i > 0) & ~line.rlike(BLANK_LINE)))

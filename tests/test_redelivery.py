@@ -97,3 +97,25 @@ def test_a_folder_of_csv_files_ends_in_gold(spark, scratch):
         "A/Vertriebskanal_20250401.csv": (1, 0, None, "failed: a column is missing"),
         "A/Vertriebskanal_20250501.csv": (None, None, None, "skipped: empty"),
     }
+
+
+def test_any_charset_is_read_and_misencoded_files_are_rescued(spark, scratch):
+    line = "Reisebüro 5€;Nur Flug;Air A;202502;202503;1;2"
+    files = [
+        ("A", "ISO-8859-15", "ISO-8859-15", line), ("B", "utf-16", "UTF-16", line), ("C", "cp850", "cp850", line.replace("€", "")), ("D", "klingon", "UTF-8", line),
+        ("E", "UTF-8", "windows-1252", line), ("F", None, "windows-1252", f"{line}\nshort"), ("G", "UTF-8", "latin-1", line.replace("5€", "\x81")), ("H", "UTF-16", "UTF-8", "odd"),
+    ]
+    rows = []
+    for i, (feed, declared, real, text) in enumerate(files, 1):
+        content = bytearray(f"{HEADER}\n{text}".encode(real))
+        rows.append((i, f"file:///data/landing/{feed}/Vertriebskanal_20250301.csv", dt.datetime(2025, 5, i), declared, len(content), content))
+    zone, layout = spark.createDataFrame(rows, SCHEMA), pipeline.Layout(scratch)
+    name = lambda r: (r.input_file.split("/")[-2], r.fields["Vertriebskanal"])
+    assert sorted(map(name, pipeline.ingest_bronze(spark, zone, layout).collect())) == [("A", "Reisebüro 5€"), ("B", "Reisebüro 5€"), ("C", "Reisebüro 5")]
+    rescued = pipeline.rescue_misencoded(spark, zone, layout)
+    # D's valid UTF-8 and H's bytes read as other letters; only G has an undefined byte.
+    found = {name(r) for r in rescued.collect()}
+    assert {("E", "Reisebüro 5€"), ("F", "Reisebüro 5€")} < found and {f for f, _ in found} <= {"D", "E", "F", "H"}
+    assert {r.path.split("/")[-2]: r.status for r in spark.read.parquet(f"{scratch}/rescue_report").collect()}["G"] == "bad_encoding"
+    assert {r.input_file.split("/")[-2] for r in pipeline.read_quarantine(spark, layout).collect()} >= {"F"}
+    assert {r.input_file.split("/")[-2] for r in pipeline.read_bronze(spark, layout).collect()} >= {"A", "B", "C", "E", "F"}
