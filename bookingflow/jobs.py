@@ -14,7 +14,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingflow.operators import analytics, entities, graph, landing_reports, momentum, quality, sketches, snapshot, timeseries
+from bookingflow.operators import analytics, entities, graph, landing_reports, momentum, planning, quality, sketches, snapshot, timeseries
 from bookingflow.plans import gold, pipeline, runs, silver
 from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL, TOUR_OPERATOR, DatasetSpec
 from bookingflow.plans.workspace import new_run_dir, written
@@ -619,6 +619,23 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.revenue_restatements(channel_silver(spark, tables_dir))
 
 
+def travel_month_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers and revenue that coming travel months will end up with, per product."""
+    return planning.travel_month_outlook(channel_snapshot(spark, tables_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, price and mix behind each channel's revenue change within a year."""
+    return planning.revenue_change_drivers(channel_snapshot(spark, tables_dir))
+
+
+def delivered_slices_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different slices per delivery date, year and in total, from stored metrics."""
+    path = new_run_dir(spark, "slice-metrics")
+    sketches.store_slice_metrics(channel_silver(spark, tables_dir), path)
+    return sketches.slices_over_time(spark, path)
+
+
 def number_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each parsing rule makes of every distinct delivered number text."""
     return quality.number_parse_audit({t: read_table(spark, tables_dir, t) for t in BRONZE_TABLES.values()})
