@@ -38,4 +38,32 @@ LABELLED_PAGES = (
     <div><h2>+Moss in the lawn</h2></div><div>+Moss grows where grass is weak. Rake it out in spring, sow new seed on the bare spots and keep them wet for three weeks.</div>
     <div>+Lime helps on sour ground.</div><div>+It does nothing in the shade, where moss is at home and grass will never be strong.</div>
     <div><a href="/k">Lawn in winter</a></div><div>Seen 812 times</div><div><a href="/l">Report this page</a></div></body>""",
+    """<body class="home"><header><a href="/">Lamps</a></header><div class="elementor-widget"><div class="widget-container"><h1>+Oil lamps in old houses</h1>
+    <p>+Before the wires came, every room had a lamp on the table and another one by the stairs, and somebody had to fill them all before dusk.</p>
+    <p>+The glass was cleaned with paper.</p><p>+Most of these lamps were sold later, but a few still hang in the kitchens of farms, where they are lit when the power fails.</p></div></div>
+    <div class="social">Follow us for more</div><div class="widget tags"><a href="/t/l">lamps</a> <a href="/t/o">oil</a></div><div class="widget">Visitors today: 311</div><footer>The lamp club, since 1988.</footer></body>""",
+    """<body><form id="aspnetForm" action="/page"><div class="menu"><a href="/">Home</a> <a href="/c">Contact</a></div><h1>+Opening hours of the baths</h1>
+    <p>+The baths are open from seven in the morning until nine at night, except on Mondays, when the water is changed and the floors are cleaned.</p><p>+Children swim for free.</p>
+    <p>+In summer the outdoor pool opens as well, if the weather allows it and enough guards are there to watch the deep end.</p><div class="footer">Town hall, second floor, room twelve.</div></form></body>""",
+    """<body><div class="layout has-sidebar no-comments"><div><h2>+A bridge for toads</h2><p>+Every spring hundreds of toads cross the road by the mill, and every spring volunteers carry them over in buckets so that no car hits them.</p>
+    <p>+Now they get a tunnel.</p><p>+It is half a metre wide and runs under the road to the pond, with a low fence on both sides that leads the animals to its mouth.</p></div>
+    <div class="sidebar"><a href="/a">Archive</a> <a href="/b">Board</a></div></div></body>""",
+    """<body><div id="page"><h1>+Why tea turns bitter</h1><p>+Leaves that stay in hot water for too long give off tannins, which taste bitter and leave the tongue dry, so take them out after three minutes.</p>
+    <p>+Green tea wants cooler water.</p><div class="social-article"><p>+Some people like the bitter taste and let the pot stand on the stove all day, as it was done in the north, where the tea was drunk with salt and butter.</p></div>
+    <div class="share">Share this text</div></div><div id="comments"><h3>3 replies</h3><div class="comment"><p>My grandmother always kept the leaves in, and nobody ever complained about her tea, so I think that this is a matter of taste and not of minutes.</p></div>
+    <div class="comment"><p>Thanks!</p></div><div class="comment"><p>I tried it with cooler water this morning and it was indeed much better than what I have been drinking for the last twenty years.</p></div></div>
+    <div class="newsletter"><p>Write your address in the field below and we will send you one long letter about tea every month, with offers from our partners.</p></div></body>""",
+    """<body><nav><a href="/">Zoo</a></nav><div class="ad">New shoes for the whole family, now at half the price.</div><article><h1>+A young bear</h1><p>+It was born in January.</p></article><footer>Zoo of the town, open all year.</footer></body>""",
+    """<body><nav><a href="/">Mills</a></nav><article><div class="wp-widget text"><h1>+Flour from stone</h1><p>+The upper stone turns and the lower one rests, and the grain is torn open between them on its way to the rim.</p><p>+It takes time.</p>
+    <h2>+Water or wind</h2><p>+Water mills ran all year unless the stream froze, while wind mills stood still for days in summer and then worked through the night.</p><p>+Both are rare now.</p></div></article></body>""",
+    """<body><form action="/go"><h2>+Ferry over the lake</h2><p>+The ferry leaves every half hour from the small harbour below the church and takes twenty minutes to the other side.</p><p>+Dogs may come along.</p>
+    <p>+Tickets are sold on board, but only for coins, because the machine has no connection in the middle of the lake.</p></form></body>""",
+    """<body><div class="content-with-sidebar"><h1>+Mending a tyre</h1><p>+Find the hole by holding the tube under water, mark it, and roughen the rubber around it before the glue goes on.</p>
+    <p>+Wait until the glue is dry to the touch, then press the patch on it with your thumb for as long as you can bear.</p></div></body>""",
+    """<body><div><a href="/">Start</a></div><div class="social-wall theme"><h1>+Snow on palms</h1><p>+It snowed on the island for the first time in forty years, and people ran out in their slippers to take pictures of it.</p><p>+By noon it was gone.</p></div><div class="share">Send it to a friend</div></body>""",
+    """<html><head><title>Coal</title><h1>+Coal from wood</h1><p>+A heap of logs is covered with earth and lit from within, so that it smoulders for a week without ever catching fire.<p>+The smoke tells when it is done.
+    <p>+White smoke means water, blue smoke means that the coal itself begins to burn and the heap must be closed.""",
+    """<body><div class="widget-area theme"><h2>+Ice on the canal</h2><p>+The ice on the canal is now ten centimetres thick, and the town has opened it for skaters between the two bridges.</p><p>+Take care near the reeds, where warm water comes up from the ground and the ice stays thin all winter.</p></div></body>""",
+    """<p>+Bees find their way home by the sun and by what they saw on the way out, such as a lone tree or a white wall.</p><p>+Never move a hive by a few metres only.</p><p>+They would return to the old place and sit there in the grass until the night took them, one by one.</p>""",
+    """<body><div><a href="/">Club</a></div><p>+We row on Tuesdays.</p><p>+Beginners are welcome and get a place in the big boat, between two people who have done this for years.</p></body>""",
 )

@@ -1,9 +1,13 @@
 """Main text of web pages from flat text blocks.
 
 A page becomes a flat row of text blocks. Each block is judged by its own number of words
-and link density, those of its neighbours, and what kind of element it stands in. A
-decision tree trained on a small table of labelled blocks does so; it runs as a Spark
-expression.
+and link density, those of its neighbours, what kind of element it stands in, and how much
+text stands outside of side elements. A decision tree trained on a small table of labelled
+blocks does so; it runs as a Spark expression.
+
+Class names hint at side text but don't prove it: themes and page builders name whole
+articles ``widget`` or ``has-sidebar``. So they count as a degree, and a page whose text is
+all under such names keeps it.
 """
 
 from __future__ import annotations
@@ -21,14 +25,19 @@ from bookingflow.llm.labelled_pages import LABELLED_PAGES
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold blocks and say what kind of blocks.
 HOLDERS = frozenset("address article aside body div dl figure footer form header main menu nav ol section table ul".split())
-UNSEEN = "script|style|noscript|template|iframe|textarea|select|title|head"
+UNSEEN = "script|style|noscript|template|iframe|textarea|select|title"
 # Elements left out with what they hold, if they are closed. Left open, only their tag is.
 LEFT_OUT = "svg|math|object|button"
-SIDE_ELEMENTS = frozenset("nav footer aside form menu".split())
-SIDE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|aside|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*"
-    r"|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscri\w*|tags|toolbar|widgets?)(?:[^a-z]|$)"
-)
+SIDE_ELEMENTS = frozenset("nav footer aside menu".split())
+# How surely an element holds side text: by its own kind, by a name that says so, by a name
+# that articles have as well.
+BY_KIND, BY_NAME, MAYBE = 3, 2, 1
+SIDE_NAMES = {
+    BY_NAME: r"ads?|advert\w*|aside|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*"
+    r"|related|repl(?:y|ies)|sidebar|signup|sponsor\w*|subscri\w*",
+    MAYBE: r"share|sharing|social|tags|toolbar|widgets?",
+}
+_SIDE_NAMES = {degree: re.compile(rf"(?:^|[^a-z])(?:{names})(?:[^a-z]|$)") for degree, names in SIDE_NAMES.items()}
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})(?=[\s/>])(?:[^>]*>).*?(?:</(?P=unseen)\s*>|(?=<body\b)|\Z)"
@@ -38,19 +47,25 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
-BLOCK = "struct<text: string, words: int, linked: int, side: int, article: int>"
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "side", "article")
+BLOCK_FIELDS = ("text", "words", "linked", "side", "article", "elsewhere")
+BLOCK = "struct<text: string, words: int, linked: int, side: int, article: int, elsewhere: int>"
+# In training: blocks of so many words are sentences, and lengths that they are given.
+SENTENCE, LENGTHS = 12, (1, 3, 12)
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "elsewhere", "side", "article")
 
 
 def _kind(name: str, attributes: str, within: tuple[int, int]) -> tuple[int, int]:
-    """Whether blocks in an element stand aside, and whether in an article."""
+    """How surely blocks in an element stand aside, and whether they stand in an article."""
     side, article = within
     named = " ".join(_NAMES.findall(attributes)).lower() if attributes else ""
-    if name in ("article", "main") and not side:
-        return 0, 1
-    if name in SIDE_ELEMENTS or name == "header" and not article or name != "body" and SIDE_NAMES.search(named):
-        return 1, article
-    return side, article
+    if name in SIDE_ELEMENTS or name == "header" and not article:
+        return BY_KIND, article
+    own = 0 if name == "body" else next((degree for degree, names in _SIDE_NAMES.items() if names.search(named)), 0)
+    if name == "form":  # some pages stand in a form as a whole
+        own = BY_NAME
+    if name == "main" and side < BY_KIND or name == "article" and side < BY_NAME:
+        return own, 1
+    return max(side, own), article
 
 
 def _ends(tags: list[re.Match]) -> dict[int, int]:
@@ -73,9 +88,10 @@ def _ends(tags: list[re.Match]) -> dict[int, int]:
     return ends
 
 
-def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int]]:
-    """``(text, words, linked words, side, article)`` of each block in page order. White
-    space inside a block is one space, character references are decoded."""
+def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int, int]]:
+    """``(text, words, linked words, side, article, elsewhere)`` of each block in page order;
+    ``elsewhere`` are the words without links that nothing marks as side text on the page.
+    White space inside a block is one space, character references are decoded."""
     page = page or ""
     blocks, parts, linked, in_link = [], [], 0, False
     holders: list[tuple[str, tuple[int, int]]] = [("", (0, 0))]
@@ -123,20 +139,21 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int]]:
                     pass
     text(page[at:])
     end()
-    return blocks
+    elsewhere = sum(words - n for _, words, n, side, _ in blocks if side <= MAYBE)
+    return [(*b, elsewhere) for b in blocks]
 
 
 def _features(blocks: list[tuple]) -> list[tuple[float, ...]]:
-    own = [(w, n / w, side, article) for _, w, n, side, article in blocks]
+    own = [(w, n / w, elsewhere, side, article) for _, w, n, side, article, elsewhere in blocks]
     padded = [(0, 0.0), *(b[:2] for b in own), (0, 0.0)]
     return [(*b[:2], *padded[i], *padded[i + 2], *b[2:]) for i, b in enumerate(own)]
 
 
-def fit_tree(rows: list[tuple[float, ...]], labels: list[bool], depth: int = 5):
+def fit_tree(rows: list[tuple[float, ...]], labels: list[bool], depth: int = 5, least: int = 1):
     """A decision tree: a share of true labels, or ``(feature, threshold, low, high)``.
 
-    Each split is the one with the least Gini impurity; ties go to the later feature,
-    which says more of a block's place."""
+    Each split is the one with the least Gini impurity that leaves ``least`` rows or more on
+    both sides; ties go to the later feature, which says more of a block's place."""
     share = sum(labels) / len(labels)
     if depth == 0 or share in (0.0, 1.0):
         return share
@@ -145,7 +162,10 @@ def fit_tree(rows: list[tuple[float, ...]], labels: list[bool], depth: int = 5):
         values = sorted({r[feature] for r in rows})
         for a, b in zip(values, values[1:]):
             middle, impurity = (a + b) / 2, 0.0
-            for part in ([k for r, k in zip(rows, labels) if r[feature] <= middle], [k for r, k in zip(rows, labels) if r[feature] > middle]):
+            parts = [k for r, k in zip(rows, labels) if r[feature] <= middle], [k for r, k in zip(rows, labels) if r[feature] > middle]
+            if min(map(len, parts)) < least:
+                continue
+            for part in parts:
                 impurity += sum(part) * (1 - sum(part) / len(part))
             if best is None or impurity <= best[0]:
                 best = impurity, feature, middle
@@ -153,23 +173,27 @@ def fit_tree(rows: list[tuple[float, ...]], labels: list[bool], depth: int = 5):
         return share
     _, feature, middle = best
     sides = [[(r, k) for r, k in zip(rows, labels) if (r[feature] > middle) == high] for high in (False, True)]
-    return feature, middle, *(fit_tree([r for r, _ in s], [k for _, k in s], depth - 1) for s in sides)
+    return feature, middle, *(fit_tree([r for r, _ in s], [k for _, k in s], depth - 1, least) for s in sides)
 
 
 def labelled_blocks(pages: tuple[str, ...]) -> tuple[list[tuple[float, ...]], list[bool]]:
     """Features and labels of the blocks of labelled pages, where the text of a main block
-    starts with ``+``."""
+    starts with ``+``. Every page counts again with its sentences several times as long, as
+    a small table can't hold articles of the usual length."""
     rows, labels = [], []
     for page in pages:
         blocks = text_blocks(page)
-        rows += _features(blocks)
-        labels += [b[0].startswith("+") for b in blocks]
+        for times in LENGTHS:
+            longer = [(text, words * (times if words >= SENTENCE else 1), *rest) for text, words, *rest in blocks]
+            elsewhere = sum(words - linked for _, words, linked, side, *_ in longer if side <= MAYBE)
+            rows += _features([(*b[:-1], elsewhere) for b in longer])
+            labels += [b[0].startswith("+") for b in blocks]
     return rows, labels
 
 
 @lru_cache
 def trained_tree(pages: tuple[str, ...] = LABELLED_PAGES):
-    return fit_tree(*labelled_blocks(pages))
+    return fit_tree(*labelled_blocks(pages), depth=7, least=3)
 
 
 def _is_main(tree, features: dict[str, Column]) -> Column:
@@ -188,7 +212,7 @@ def main_text(docs: DataFrame, id_column: str = "page_id", url_column: str = "ur
     def blocks(pages):
         import pandas as pd
 
-        return pd.Series([[dict(zip(("text", "words", "linked", "side", "article"), b)) for b in text_blocks(p)] for p in pages], dtype="object")
+        return pd.Series([[dict(zip(BLOCK_FIELDS, b)) for b in text_blocks(p)] for p in pages], dtype="object")
 
     def chosen(all_: Column) -> Column:
         def density(b: Column) -> Column:
@@ -196,7 +220,7 @@ def main_text(docs: DataFrame, id_column: str = "page_id", url_column: str = "ur
 
         def keep(b: Column, i: Column) -> Column:
             before, after = F.when(i > 0, F.get(all_, i - 1)), F.get(all_, i + 1)
-            values = [b["words"], density(b), F.coalesce(before["words"], F.lit(0)), density(before), F.coalesce(after["words"], F.lit(0)), density(after), b["side"], b["article"]]
+            values = [b["words"], density(b), F.coalesce(before["words"], F.lit(0)), density(before), F.coalesce(after["words"], F.lit(0)), density(after), b["elsewhere"], b["side"], b["article"]]
             return _is_main(tree, dict(zip(FEATURES, values)))
 
         return F.array_join(F.transform(F.filter(all_, keep), lambda b: b["text"]), "\n")

@@ -6,6 +6,7 @@ import hashlib
 from bookingflow.llm import main_text, warc
 from bookingflow.plans.workspace import new_run_dir
 from bookingflow.sources.files import filesystem
+from tests.llm.held_out_pages import HELD_OUT_PAGES
 
 
 def test_archives_round_trip(spark, monkeypatch):
@@ -54,6 +55,27 @@ def test_main_text_of_whole_pages(spark):
     assert {r.id: r.text for r in got} == dict(enumerate(PAGES.values()))
 
 
+LONG = "This is a sentence of the article that is long enough to stand for itself, whatever the element around it is called."
+
+
+def test_names_and_open_heads_never_hide_an_article(spark):
+    pages = [f"<html><head><meta charset=utf-8><title>T</title><p>{LONG}<p>{LONG}", f"<article><h1>Title</h1><div class='elementor-widget'><p>{LONG}</p></div></article>"]
+    pages += [f"<nav><a href=/>x</a></nav><div class='{name}'><p>{LONG}</p><p>{LONG}</p></div>" for name in ("social-article", "post tags", "navy-theme", "has-sidebar", "no-comments")]
+    rows = main_text.main_text(spark.createDataFrame(list(enumerate(["u"] * len(pages))), "page_id long, url string").join(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"), "page_id")).collect()
+    assert {r.id: r.text for r in rows} == {0: f"{LONG}\n{LONG}", 1: f"Title\n{LONG}", **{i: f"{LONG}\n{LONG}" for i in range(2, len(pages))}}
+
+
+def test_held_out_pages(spark):
+    rows = spark.createDataFrame([(i, "u", p) for i, p in enumerate(HELD_OUT_PAGES)], "page_id long, url string, html string")
+    found = {r.id: r.text.split("\n") for r in main_text.main_text(rows).collect()}
+    blocks = right = 0
+    for i, page in enumerate(HELD_OUT_PAGES):
+        for text in (b[0] for b in main_text.text_blocks(page)):
+            blocks += 1
+            right += (text in found[i]) == text.startswith("+")
+    assert right >= 0.95 * blocks
+
+
 def test_tree_fits_its_labels_and_splits_by_impurity():
     rows, labels = main_text.labelled_blocks(main_text.LABELLED_PAGES)
     tree = main_text.trained_tree()
