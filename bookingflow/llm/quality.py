@@ -73,14 +73,18 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, let(windows(words), of_windows)).otherwise(0)
 
 
-def quality(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
+def quality(text: Column | str, rules: Sequence[Rule] = RULES, language: Column | None = None) -> Column:
     """A struct of the counts of a text, ``base_failed`` and ``kept``.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
     (lines with a word, equal to an earlier one) and ``n_repeat_words``. ``base_failed``:
     fewer than 10 words, or over a fifth of them repeated. ``kept``: not that, and within
     every rule. Null counts as empty and fails. Equal windows are told by 64-bit hashes.
+
+    Stop words are judged only where they are known: in the languages of ``STOP_WORDS``. If
+    ``language`` is null or not given, that takes a text mostly in the letters a to z.
     """
+    language = F.lit(None).cast("string") if language is None else language
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     stops = F.split(F.lit(" ".join(sorted({w for words in STOP_WORDS.values() for w in words}))), " ")
 
@@ -105,7 +109,10 @@ def quality(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
             (F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit("")))).alias("exclamations"),
         )
 
-    def verdict(c: Column) -> Column:
+    def has_list(t: Column, chars: Column) -> Column:
+        return F.when(language.isNotNull(), language.isin(*STOP_WORDS)).otherwise(2 * F.regexp_count(t, F.lit("[A-Za-z]")) > chars)
+
+    def verdict(t: Column, c: Column) -> Column:
         n = c["words"]["n"]
         some = F.greatest(n, F.lit(1))
         ratios = {
@@ -113,7 +120,7 @@ def quality(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
             "symbols_per_word": c["symbols"] / some,
             "exclamations_per_word": c["exclamations"] / some,
             # Different ones, against one for every 50 words and two at most.
-            "stop_words_found": (c["words"]["stops"] + 1) / (F.least(F.floor(n / 50), F.lit(2)) + 1),
+            "stop_words_found": F.when(c["words"]["stops"] >= 2, 1.0).when(~has_list(t, c["words"]["chars"]), 1.0).otherwise((c["words"]["stops"] + 1) / (F.least(F.floor(n / 50), F.lit(2)) + 1)),
             "repeated_line_share": (c["lines"]["all"] - c["lines"]["different"]) / F.greatest(c["lines"]["all"], F.lit(1)),
         }
         within = [ratios[r.ratio] >= r.least for r in rules if r.least is not None] + [ratios[r.ratio] <= r.most for r in rules if r.most is not None]
@@ -128,14 +135,19 @@ def quality(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
             reduce(lambda a, b: a & b, within, ~failed).alias("kept"),
         )
 
-    return let(text, lambda t: let(counts(t), verdict))
+    return let(text, lambda t: let(counts(t), lambda c: verdict(t, c)))
+
+
+def _language(docs: DataFrame, column: str | None) -> Column | None:
+    return F.col(column) if column in docs.columns else None
 
 
-def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row per document with the fields of ``quality``; repeated rows stay repeated."""
-    return docs.select(F.col(id_column).alias("id"), quality(text_column, rules).alias("quality")).select("id", "quality.*")
+def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: Sequence[Rule] = RULES, language_column: str | None = "lang") -> DataFrame:
+    """One row per document with the fields of ``quality``; repeated rows stay repeated. The
+    language is taken from ``language_column`` if the documents have it."""
+    return docs.select(F.col(id_column).alias("id"), quality(text_column, rules, _language(docs, language_column)).alias("quality")).select("id", "quality.*")
 
 
-def keep_good(docs: DataFrame, text_column: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text_column: str = "text", rules: Sequence[Rule] = RULES, language_column: str | None = "lang") -> DataFrame:
     """The rows of ``docs``, all columns, whose text is kept."""
-    return docs.filter(quality(F.col(text_column), rules)["kept"])
+    return docs.filter(quality(F.col(text_column), rules, _language(docs, language_column))["kept"])

@@ -40,3 +40,27 @@ def test_inclusion_follows_the_odds(spark):
     got = [x for x in mixing.mix_sources(docs, weights=(1, 1)).collect() if x.id < 4000]  # a gives 3000 of its 4000
     varied, repeated = (sum(x.copies for x in got if x.id % 2 == k) for k in (0, 1))
     assert varied + repeated == 3000 and varied > 1.3 * repeated
+
+
+def test_probabilities_add_up_to_the_sample_and_are_kept(spark):
+    # Made-up texts of 10 words whose lines repeat more or less.
+    rows = [(i, "\n".join(f"w{i} {k % (1 + i % 5)}" for k in range(5)), "a" if i < 400 else "b") for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    runs, counts, probability = 30, {}, {}
+    for seed in range(runs):
+        for x in mixing.mix_sources(docs, weights=(1, 1), seed=seed).filter("id < 400").collect():
+            counts[x.id % 5] = counts.get(x.id % 5, 0) + x.copies / 80 / runs
+            probability[x.id] = x.probability
+    assert abs(sum(10 * p for p in probability.values()) - 3500) < 1e-6  # half of all 7000 words
+    for kind, observed in counts.items():
+        assert abs(observed - probability[kind]) < 0.03, (kind, observed, probability[kind])
+
+
+def test_documents_without_words_and_ids_are_never_multiplied(spark):
+    rows = [(None, "a b c", "x"), (None, "a b d", "x"), (7, "e f", "y"), (7, "e f g", "y"), (7, "", "y"), (8, None, "y"), (9, "w " * 500, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert max(r.copies for r in mixing.mix_sources(docs).collect()) <= 3
+    mixed = mixing.mixed_documents(docs)
+    found = [tuple(r) for r in mixed.collect()]
+    assert mixed.columns == docs.columns and set(found) <= set(rows) and all(found.count(r) <= 3 for r in rows)
+    assert found.count(rows[0]) == found.count(rows[1]) == 3

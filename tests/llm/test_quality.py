@@ -41,3 +41,14 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert [r.text for r in quality.keep_good(docs).collect()] == [PROSE]
     only_short = [quality.Rule("word_length", None, 9.0)]
     assert docs.select(quality.quality(F.col("text"), only_short)["kept"].alias("k")).filter("k").count() >= 4
+
+
+def test_languages_without_stop_words_are_not_judged_by_them(spark):
+    russian = "Кошка сидела на крыше и смотрела на птиц, которые прилетели утром из леса и сели на старое дерево у реки. "
+    russian += "Потом пошёл сильный дождь, ветер качал ветки, а дети бежали домой мимо школы, смеялись громко и несли мокрые книги под куртками. "
+    russian += "Вечером бабушка сварила суп, дедушка читал газету возле лампы, собака спала под столом, часы тихо стучали, снег лежал за окном до самого утра."
+    polish = "Kot siedział rano pod dachem, patrzył jak ptaki lecą nad rzeką, potem spadł deszcz, więc wrócił szybko domu gdzie czekało ciepłe mleko oraz miska ryb. Wieczorem zasnął obok pieca, kiedy dzieci czytały głośno bajki"
+    polish += ", babcia robiła szalik, dziadek naprawiał zegar, lampa świeciła słabo, wiatr hulał między starymi drzewami, ogień trzaskał wesoło, noc była długa."
+    frame = spark.createDataFrame([(1, russian, None), (2, russian, "ru"), (3, polish, "pl"), (4, polish, "en"), (5, PROSE, None)], "doc_id int, text string, lang string")
+    assert {r.id for r in quality.quality_report(frame).filter("kept").collect()} == {1, 2, 3, 5}
+    assert {r.doc_id for r in quality.keep_good(frame).collect()} == {1, 2, 3, 5}
