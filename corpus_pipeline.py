@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to token ids of a mixed, deduplicated corpus.
 
 Each stage takes what the one before it kept, as a table, and returns its own result. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
@@ -22,27 +22,26 @@ def _chosen(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null texts don't."""
     return quality.keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal texts, the one with the smallest id."""
+    """Of documents with equal texts, the one with the smallest id; one of repeated rows."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, the document with the smallest id. Rows without an
+    id can't be told apart and share the fate of the first of them."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
     return _chosen(docs, groups.filter(F.col("id").eqNullSafe(F.col("component"))))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them: not at all, or up to
-    three times."""
-    copies = mixing.mix_sources(docs, weights=(1, 2, 3), most=3.0).filter("copies > 0").select(F.col("id").alias("_mixed_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    three times. Every row is drawn by itself, whatever its id."""
+    return mixing.mixed_documents(docs, weights=(1, 2, 3), most=3.0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
