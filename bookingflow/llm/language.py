@@ -25,6 +25,10 @@ SLICE_CHARS = 4_000_000
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def _has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))  # the pattern takes ½ and ② too
+
+
 def _sigmoid(x):
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -159,8 +163,10 @@ class DocumentScorer:
             self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Label and probability; ``und`` and 0 for texts without a letter."""
-        words = [t.split() if t and self.model.labels and _LETTER.search(t) else [] for t in texts]
+        """Label and certainty; ``und`` and 0 for texts without a letter. The certainty is the
+        label's probability by the mean over all words, so that a long text of two languages
+        stays uncertain."""
+        words = [t.split() if t and self.model.labels and _has_letter(t) else [] for t in texts]
         self._learn({w for own in words for w in own})
         labels, scores = [], []
         for own in words:
@@ -169,7 +175,7 @@ class DocumentScorer:
                 scores.append(0.0)
                 continue
             pooled = self.scores[np.fromiter(map(self.place.__getitem__, own), np.int64, len(own))].sum(axis=0, dtype=np.float64)
-            share = np.exp(pooled - pooled.max())
+            share = np.exp((pooled - pooled.max()) / len(own))
             labels.append(self.model.labels[int(pooled.argmax())])
             scores.append(float(share.max() / share.sum()))
         return labels, scores
@@ -212,7 +218,7 @@ def train_model(labelled: DataFrame, text_column: str = "text", label_column: st
     texts = _training_texts(rows, seed)
     labels = sorted(texts)
     model = LanguageModel(labels, seed)
-    pairs = sorted((w.encode()[:WORD_BYTES], k) for k, label in enumerate(labels) for words in texts[label] for w in words if _LETTER.search(w))
+    pairs = sorted((w.encode()[:WORD_BYTES], k) for k, label in enumerate(labels) for words in texts[label] for w in words if _has_letter(w))
     if pairs:
         model.train([w for w, _ in pairs], np.array([k for _, k in pairs]), seed=seed)
     return model

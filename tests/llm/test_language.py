@@ -46,6 +46,13 @@ def test_held_out_accuracy(spark, data_root):
     right, total, least, most = got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*"), F.min("score"), F.max("score")).first()
     assert total > 200 and right > 0.97 and 0 <= least <= most <= 1
 
+    # Half of one language and half of another is less certain than either alone.
+    longest = {r["lang"]: r["text"][:2000] for r in docs.filter(held & (F.length("text") > 2000) & F.col("lang").isNotNull()).orderBy("doc_id").collect()}
+    (_, one), (_, other) = sorted(longest.items())[:2]
+    rows = [(1, one), (2, other), (3, f"{one} {other}"), (4, "½ ② 3²")]
+    scores = {r.id: (r.lang_pred, r.score) for r in language.predict_languages(spark.createDataFrame(rows, "doc_id int, text string"), model).collect()}
+    assert scores[3][1] < min(scores[1][1], scores[2][1]) and scores[4] == ("und", 0.0)
+
 
 def test_odd_rows(spark):
     rows = [(1, None, "en", 0), (2, "", "en", 0), (3, "123 !!", "de", 0), (4, "words in a text", None, 0), (5, "the word " * 9000, "en", 0), (6, "das Wort", "de", 0), (6, "das Wort", "de", 0), (None, "x" * 5000, "de", 0)]
