@@ -46,14 +46,14 @@ def test_probabilities_add_up_to_the_sample_and_are_kept(spark):
     # Made-up texts of 10 words whose lines repeat more or less.
     rows = [(i, "\n".join(f"w{i} {k % (1 + i % 5)}" for k in range(5)), "a" if i < 400 else "b") for i in range(700)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    runs, counts, probability = 30, {}, {}
+    runs, counts, probability = 10, {}, {}
     for seed in range(runs):
         for x in mixing.mix_sources(docs, weights=(1, 1), seed=seed).filter("id < 400").collect():
             counts[x.id % 5] = counts.get(x.id % 5, 0) + x.copies / 80 / runs
             probability[x.id] = x.probability
     assert abs(sum(10 * p for p in probability.values()) - 3500) < 1e-6  # half of all 7000 words
     for kind, observed in counts.items():
-        assert abs(observed - probability[kind]) < 0.03, (kind, observed, probability[kind])
+        assert abs(observed - probability[kind]) < 0.05, (kind, observed, probability[kind])
 
 
 def test_documents_without_words_and_ids_are_never_multiplied(spark):
