@@ -19,6 +19,7 @@ from bookingflow.plans import gold, pipeline, runs, silver
 from bookingflow.plans.datasets import AIRPORTS, SALES_CHANNEL, TOUR_OPERATOR, DatasetSpec
 from bookingflow.plans.workspace import new_run_dir, written
 from bookingflow.sources import landing as landing_source
+from bookingflow.sources.sinks import marked_blanks, overwrite_partitions, read_partitioned, write_json_lines
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -393,9 +394,12 @@ def _latest_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 
 def quarantine_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed records of the landing zone with their raw text and lineage."""
+    """Malformed records of the landing zone with their raw text and lineage, written to the
+    quarantine as JSON lines and read from there."""
     _, records = _latest_records(spark, tables_dir)
-    return landing_source.quarantine_rows(records).select("ingestion_date", "input_file", "raw_record")
+    layout, by = pipeline.Layout(new_run_dir(spark, "quarantine")), pipeline.BRONZE_PARTITIONS
+    write_json_lines(landing_source.quarantine_rows(records).select(*by, "input_file", "raw_record"), layout.quarantine, by)
+    return pipeline.read_quarantine(spark, layout).select("ingestion_date", "input_file", "raw_record")
 
 
 def delivery_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -658,11 +662,10 @@ def star_schema_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the channel snapshot as dimension tables and a fact table partitioned by
     booking month, and returns the fact table."""
     from bookingflow.operators import star
-    from bookingflow.sources.sinks import overwrite_partitions
 
     root = new_run_dir(spark, "star")
     dims, fact = star.star_schema(channel_snapshot(spark, tables_dir))
     for name, d in dims.items():
         d.write.mode("overwrite").parquet(f"{root}/{name}")
-    overwrite_partitions(fact, f"{root}/fact_booking", "buchungsmonat")
-    return spark.read.schema(fact.schema).parquet(f"{root}/fact_booking").select(*fact.columns)
+    overwrite_partitions(marked_blanks(fact, "buchungsmonat"), f"{root}/fact_booking", "buchungsmonat")
+    return read_partitioned(spark, fact.schema, f"{root}/fact_booking", "buchungsmonat")

@@ -119,3 +119,15 @@ def test_any_charset_is_read_and_misencoded_files_are_rescued(spark, scratch):
     assert {r.path.split("/")[-2]: r.status for r in spark.read.parquet(f"{scratch}/rescue_report").collect()}["G"] == "bad_encoding"
     assert {r.input_file.split("/")[-2] for r in pipeline.read_quarantine(spark, layout).collect()} >= {"F"}
     assert {r.input_file.split("/")[-2] for r in pipeline.read_bronze(spark, layout).collect()} >= {"A", "B", "C", "E", "F"}
+
+
+def test_a_second_backfill_replaces_what_a_redelivery_lost(spark, scratch):
+    from tests.test_runs import zone_of
+
+    layout = pipeline.Layout(scratch)
+    first = [("A/Vertriebskanal_20250301", [HEADER, *GOOD]), ("B/Vertriebskanal_20250301", [HEADER, GOOD[0]]), ("A/Vertriebskanal_20250401", ["Vertriebskanal;x", "1;2"])]
+    assert pipeline.backfill(spark, zone_of(spark, first), layout, "r").count() == 3
+    assert [r.path.split("/")[-1] for r in spark.read.parquet(f"{scratch}/failed_files").collect()] == ["Vertriebskanal_20250401.csv"]
+    again = pipeline.backfill(spark, zone_of(spark, [*first, ("A/Vertriebskanal_20250301", [HEADER, "short"])]), layout, "r")
+    assert [r.input_file.split("/")[-2] for r in again.collect()] == ["B"]
+    assert held(spark, layout) == ({"bronze": {("B", 3): 1, ("A", 4): 1}, "quarantine": {("A", 3): 1}, "silver": {("B", 3): 1}}, {"202502": 1})
