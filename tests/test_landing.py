@@ -6,7 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from bookingflow.operators import landing_reports
-from bookingflow.plans import pipeline
+from bookingflow.plans import pipeline, runs
 from bookingflow.sources import landing as L
 
 HEADER = "Vertriebskanal;Produkttyp;Fluggesellschaft;Buchungsmonate;Reisemonate;Personenanzahl;Erlöswert (Tsd. EUR)"
@@ -131,7 +131,8 @@ def test_identical_and_redelivery_diff(spark):
 
 def test_run_report_and_backfill(spark, scratch):
     z = zone(spark)
-    report = {r.file_id: r for r in pipeline.run_report(spark, z).collect()}
+    ledger = runs.run_deliveries(spark, z, pipeline.Layout(f"{scratch}/runs"))
+    report = {r.file_id: r for r in runs.run_report(z, ledger).collect()}
     assert set(report) == {1, 2, 3, 10, 11}
     assert report[1].stage == "gold" and report[1].silver_rows == 4 and report[1].gold_rows == 4
     assert report[10].gold_rows == 5 + 4 + 4  # the redelivery of date 1 brings five rows
