@@ -229,7 +229,7 @@ def header_names(record: Column) -> Column:
 
 def split_records(rated: DataFrame) -> DataFrame:
     """One row per data record of each rated file: ``record_no`` (1-based), ``raw_record``,
-    ``fields``, ``n_fields``, ``header`` (names) and ``header_fields``.
+    ``fields``, ``n_fields``, ``header`` (names), ``bronze_names`` and ``header_fields``.
 
     Blank lines are skipped; the first non-blank record is the header. Repeated records
     are kept.
@@ -241,6 +241,7 @@ def split_records(rated: DataFrame) -> DataFrame:
         F.filter(recs, lambda r, i: i > 0).alias("_records"),
     )
     staged = staged.select("*", header_names(F.col("_header_record")).alias("header"))
+    staged = staged.select("*", bronze_header(F.col("header")).alias("bronze_names"))  # once for each file
     exploded = staged.select(
         *[c for c in staged.columns if c not in ("_records", "_header_record")],
         F.posexplode("_records").alias("_pos", "raw_record"),
@@ -270,9 +271,10 @@ def fields_map(header: Column, fields: Column) -> Column:
     value, so the map never holds a key twice."""
     idx = F.sequence(F.lit(1), F.size(header))
     keep = F.filter(idx, lambda i: F.array_position(header, F.get(header, i - 1)) == i)
-    return F.map_from_arrays(
+    first_ones = F.map_from_arrays(
         F.transform(keep, lambda i: F.get(header, i - 1)), F.transform(keep, lambda i: F.get(fields, i - 1))
     )
+    return F.when(F.size(F.array_distinct(header)) == F.size(header), F.map_from_arrays(header, fields)).otherwise(first_ones)
 
 
 def good_and_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -291,7 +293,7 @@ def bronze_rows(records: DataFrame) -> DataFrame:
         "dataset",
         F.col("delivery_date").alias("ingestion_date"),
         F.col("path").alias("input_file"),
-        fields_map(bronze_header(F.col("header")), F.col("fields")).alias("fields"),
+        fields_map(F.col("bronze_names"), F.col("fields")).alias("fields"),
     )
 
 
