@@ -274,7 +274,9 @@ def fields_map(header: Column, fields: Column) -> Column:
     first_ones = F.map_from_arrays(
         F.transform(keep, lambda i: F.get(header, i - 1)), F.transform(keep, lambda i: F.get(fields, i - 1))
     )
-    return F.when(F.size(F.array_distinct(header)) == F.size(header), F.map_from_arrays(header, fields)).otherwise(first_ones)
+    # Spark may evaluate this before it drops malformed records, so lengths are compared too.
+    plain = (F.size(F.array_distinct(header)) == F.size(header)) & (F.size(fields) == F.size(header))
+    return F.when(plain, F.map_from_arrays(header, fields)).otherwise(first_ones)
 
 
 def good_and_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
