@@ -29,9 +29,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/bookingflow-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_path(df: DataFrame, name: str) -> str:
+    """Writes ``df`` to a fresh run folder and returns its path."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in a fresh run folder, read back. It is computed once, its lineage
     ends there, and a lost executor takes none of it along."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(written_path(df, name))

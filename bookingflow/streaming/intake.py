@@ -9,21 +9,24 @@ stopped stream restarts where it left off.
   the date in their name go to a Parquet sink (the file sink is exactly-once).
 * :func:`start_delivery_metrics` is a running aggregation per dataset whose complete
   result replaces a small table after every micro-batch.
-* :func:`start_ingest_new_deliveries` lands each newly seen path once. A micro-batch
-  writes the files, skips paths seen in earlier batches, ingests the ``ok`` ones into
-  bronze and the quarantine, and records them in an intake log partitioned by batch id.
-  All writes replace their own partitions, so a batch replayed after a failure gives
-  the same tables.
+* :func:`start_ingest_new_deliveries` lands each newly seen path once. The stream's state
+  store remembers the paths, so a batch looks up its own paths only, however many came
+  before. A micro-batch writes the files, skips paths seen in earlier batches, ingests the
+  ``ok`` ones into bronze and the quarantine, and records them in an intake log partitioned
+  by batch id. All writes replace their own partitions, so a batch replayed after a failure
+  gives the same tables. For millions of paths let the session keep state in RocksDB
+  (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bookingflow.plans.pipeline import BRONZE_PARTITIONS, Layout
-from bookingflow.plans.workspace import written
+from bookingflow.plans.workspace import written_path
 from bookingflow.sources import landing as L
 from bookingflow.sources.sinks import overwrite_partitions, write_json_lines
 
@@ -80,26 +83,36 @@ def start_delivery_metrics(arrivals: DataFrame, table: str, checkpoint: str, ava
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def mark_seen_paths(arrivals: DataFrame) -> DataFrame:
+    """The stream with ``seen_before``: whether an earlier batch had the row's path. Rows
+    without a path name no file and are left out."""
+
+    def mark(key, frames, state):
+        seen = state.exists
+        if not seen:
+            state.update((True,))
+        for frame in frames:
+            yield frame.assign(seen_before=seen)
+
+    named = arrivals.filter(F.col("path").isNotNull())
+    return named.groupBy("path").applyInPandasWithState(
+        mark, f"{LANDING_SCHEMA}, seen_before boolean", "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def intake_batch(batch: DataFrame, batch_id: int, layout: Layout, landing_root: str) -> None:
-    """One micro-batch of :func:`start_ingest_new_deliveries`."""
-    spark = batch.sparkSession
+    """One micro-batch of :func:`start_ingest_new_deliveries`, marked by
+    :func:`mark_seen_paths` and stored as a table, as every action on the batch itself
+    would run the stateful step again."""
     if batch.isEmpty():
         return
-    L.land_files(batch, landing_root).count()
-    seen_path = f"{layout.root}/intake_seen"
+    L.land_files(batch.drop("seen_before"), landing_root).count()
     log_path = f"{layout.root}/intake_log"
     # The earliest arrival of each path in this batch is the one that counts.
-    w = Window.partitionBy("path").orderBy("arrived_at", "file_id")
-    first = batch.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-    try:
-        seen = spark.read.schema("path string, batch_id bigint").parquet(seen_path).filter(F.col("batch_id") < batch_id).select("path")
-        first = first.join(seen, "path", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    # Written apart, as the folder of seen paths is about to change.
-    first = written(first, "intake-batch")
-    overwrite_partitions(first.select("path", F.lit(batch_id).alias("batch_id")), seen_path, "batch_id")
+    new = batch.filter(~F.col("seen_before")).drop("seen_before")
+    earliest = new.groupBy("path").agg(F.min(F.struct("arrived_at", "file_id")).alias("_first"))
+    is_first = F.struct("arrived_at", "file_id").eqNullSafe(F.col("_first"))
+    first = new.join(earliest, "path").filter(is_first).dropDuplicates(["path"]).select(*new.columns)
     records = L.split_records(L.ok_files(first))
     own_file = F.concat(F.lit("f"), F.lower(F.hex(F.xxhash64("input_file")))).alias("file")
     by = [*BRONZE_PARTITIONS, "file"]
@@ -115,7 +128,14 @@ def start_ingest_new_deliveries(
     arrivals: DataFrame, layout: Layout, landing_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Ingests each newly seen path once, as it arrives (see the module docstring)."""
-    w = arrivals.writeStream.foreachBatch(lambda b, i: intake_batch(b, i, layout, landing_root)).option("checkpointLocation", checkpoint)
+    spark = arrivals.sparkSession
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        # Spark plans streams that keep state without adaptive execution. The batch is a
+        # table from here on, so it is read in the caller's session, which may use it.
+        intake_batch(spark.read.schema(batch.schema).parquet(written_path(batch, "intake-batch")), batch_id, layout, landing_root)
+
+    w = mark_seen_paths(arrivals).writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 

@@ -1,5 +1,9 @@
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from bookingflow.plans.gold import read_gold
 from bookingflow.plans.pipeline import Layout, read_bronze
 from bookingflow.streaming import gold_stream, intake
@@ -23,7 +27,7 @@ def test_intake_batches_may_be_empty_and_share_a_date(spark, scratch):
         [(2, f"{ROOT}/Vertriebskanal_20250301_more.csv", dt.datetime(2025, 3, 1, 9), body)],
     ]
     for i, step in enumerate(steps):
-        intake.intake_batch(arrivals(spark, step), i, layout, f"{scratch}/landing")
+        intake.intake_batch(arrivals(spark, step).withColumn("seen_before", F.lit(False)), i, layout, f"{scratch}/landing")
     assert sorted(r.file_id for r in intake.read_intake_log(spark, layout).collect()) == [1, 2]
     assert read_bronze(spark, layout).count() == 2
 
@@ -39,6 +43,34 @@ def test_gold_stream_keeps_feeds_that_deliver_on_one_date(spark, scratch):
         assert {r.data_version for r in found} == {"2025-03-01"}
 
 
+def test_intake_takes_the_earliest_of_a_batch_and_resumes_a_stopped_one(spark, scratch, monkeypatch):
+    # Made-up files: one path arrives twice in a batch, and a batch stops half-way.
+    body = (HEADER + "Online;Nur Flug;Air A;202502;202503;1;2\n").encode()
+    more = body + b"Online;Hotel;Air B;202502;202503;1;2\n"
+    layout, path = Layout(f"{scratch}/tables"), f"{ROOT}/Vertriebskanal_20250301.csv"
+    rows = [(2, path, dt.datetime(2025, 3, 2, 8), more), (1, path, dt.datetime(2025, 3, 1, 8), body), (3, None, dt.datetime(2025, 3, 1, 8), body)]
+
+    def run():
+        q = intake.start_ingest_new_deliveries(intake.read_arrivals(spark, f"{scratch}/arrivals"), layout, f"{scratch}/landing", f"{scratch}/ck")
+        q.awaitTermination()
+
+    arrivals(spark, rows).coalesce(1).write.parquet(f"{scratch}/arrivals")
+    with monkeypatch.context() as stopped:
+        def fail(*args):
+            raise OSError("stopped for the test")
+
+        stopped.setattr(intake, "write_json_lines", fail)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    arrivals(spark, [(4, path, dt.datetime(2025, 3, 3), more)]).write.mode("append").parquet(f"{scratch}/arrivals")
+    run()
+    assert [(r.file_id, r.ok_rows) for r in intake.read_intake_log(spark, layout).collect()] == [(1, 1)]
+    assert read_bronze(spark, layout).count() == 1
+    landed = spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/landing")
+    assert landed.count() == 3  # every arrival is landed, the last one stays
+
+
 def test_intake_stream_survives_restarts(spark, scratch):
     # Made-up deliveries arriving over three steps; one path is rewritten later.
     body = (HEADER + "Online;Nur Flug;Air A;202502;202503;1;2\nshort\n").encode()
