@@ -1,9 +1,9 @@
 """Graph algorithms over edge DataFrames: connected components and a weighted random
 walk score (PageRank).
 
-Both repeat joins and aggregations until they converge. Every round is written to the
-run's shared folder and read back, so no round is computed twice, plans stay small and a
-lost executor repeats one round at most.
+Both repeat joins and aggregations until they converge. Every round, or every few steps of
+the walk, is written to the run's shared folder and read back, so nothing is computed
+twice, plans stay small and a lost executor repeats little.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from bookingflow.plans.workspace import written
 
+# Steps of the random walk between two writes.
+STEPS_PER_TABLE = 6
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node`` and ``component``, the smallest node (in code-point order) of the node's
@@ -61,29 +64,49 @@ def weighted_pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    relative_error: float = 1e-5,
+    relative_error: float = 1e-6,
 ) -> DataFrame:
     """``node`` and ``score``: the stationary distribution of a walk that follows an
     out-edge with probability proportional to its weight (with probability ``damping``)
     or jumps to a uniformly chosen node; a node without out-edges always jumps.
 
-    Power iteration until every score is within ``relative_error`` of the fixed point: the
-    L1 change shrinks by ``damping`` or more in every round, which bounds all that follow,
-    and no score is below ``(1 - damping) / nodes``.
+    Without the jumps of nodes that have no out-edges, the scores are the sum of a series:
+    what all nodes start with, what of it arrives after one step, after two, and so on.
+    Those jumps only scale all scores alike, so dividing by the total puts them back.
+
+    Soon every step passes on nearly the same share of what the one before it did. All later
+    steps keep between the smallest and the largest share that any node sees, so their sum
+    is known within these bounds. The walk ends when that leaves ``relative_error`` of a
+    node's score open at most, or when what arrives is that small a part of the start.
+
+    A step is one join and one aggregation by node. Several steps form one plan, in which
+    the edges are shuffled once, and one table.
     """
     w = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w"))
     out = w.groupBy("u").agg(F.sum("w").alias("_out"))
-    moves = written(w.join(out, "u").select("u", "v", (F.col("w") / F.col("_out")).alias("p")), "pagerank")
-    ends = moves.select(F.col("u").alias("node"), F.lit(True).alias("leaves")).union(moves.select("v", F.lit(False)))
-    nodes = written(ends.groupBy("node").agg(F.max("leaves").alias("leaves")), "pagerank")
-    n = nodes.count()
-    rank = nodes.select("node", "leaves", F.lit(1.0 / max(n, 1)).alias("score"), F.lit(None).cast("double").alias("change"))
-    stuck = nodes.filter(~F.col("leaves")).count() / max(n, 1)
+    moves = w.join(out, "u").select("u", "v", (damping * F.col("w") / F.col("_out")).alias("p"), F.lit(0).alias("own"))
+    # One more row for each node hands its score so far to the next step.
+    stay = w.select("u").union(w.select("v")).distinct().select("u", F.col("u").alias("v"), F.lit(0.0).alias("p"), F.lit(1).alias("own"))
+    moves = written(moves.union(stay), "pagerank")
+    n = max(moves.filter("own = 1").count(), 1)
+    start = (1 - damping) / n
+    rank = moves.filter("own = 1").select(F.col("u").alias("node"), F.lit(start).alias("score"), F.lit(start).alias("term"))
+    score, term, before = F.col("score"), F.col("term"), F.col("before")
     while True:
-        base = (1.0 - damping) / max(n, 1) + damping * stuck / max(n, 1)
-        flow = rank.join(moves, rank["node"] == moves["u"]).groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
-        score = F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))
-        rank = written(rank.join(flow, "node", "left").select("node", "leaves", score.alias("score"), F.abs(score - F.col("score")).alias("change")), "pagerank")
-        change, stuck = rank.agg(F.sum("change"), F.coalesce(F.sum(F.when(~F.col("leaves"), F.col("score"))), F.lit(0.0))).first()
-        if (change or 0.0) * damping / (1 - damping) <= relative_error * (1 - damping) / max(n, 1):
-            return rank.select("node", "score")
+        for _ in range(STEPS_PER_TABLE):
+            arrived, own = F.sum(term * F.col("p")), F.col("own")
+            reached = rank.join(moves, F.col("node") == F.col("u")).groupBy(F.col("v").alias("node"))
+            rank = reached.agg((F.sum(score * own) + arrived).alias("score"), arrived.alias("term"), F.sum(term * own).alias("before"))
+        rank = written(rank, "pagerank")
+        # A node that something reaches for the first time has no share yet.
+        share = F.when(before > 0, term / before).when(term > 0, F.lit(1.0))
+        low, high, part, most = rank.agg(F.min(share), F.max(share), F.max(term / score), F.max(term)).first()
+        if most is None or most <= relative_error * start:
+            rest = 0.0
+        elif high < 1 and (high / (1 - high) - low / (1 - low)) / 2 * part <= relative_error:
+            rest = (high / (1 - high) + low / (1 - low)) / 2
+        else:
+            continue
+        whole = rank.select("node", (score + rest * term).alias("score"))
+        total = whole.agg(F.sum("score")).first()[0]
+        return whole.select("node", (score / F.lit(total)).alias("score"))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bookingflow.operators import entities, graph, sketches
@@ -35,8 +36,15 @@ def test_components_equal_union_find(spark):
     assert got == union_find(edges)
 
 
-def test_pagerank_matches_power_iteration(spark):
-    edges = [("A", "B", 3.0), ("B", "C", 1.0), ("C", "A", 2.0), ("A", "C", 1.0), ("D", "C", 5.0), ("C", "E", 1.0), ("A", "B", 1.0)]
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [("A", "B", 3.0), ("B", "C", 1.0), ("C", "A", 2.0), ("A", "C", 1.0), ("D", "C", 5.0), ("C", "E", 1.0), ("A", "B", 1.0)],
+        # Walks that swing between a hub and its neighbours, and a part of the graph apart.
+        [("Hub", x, 1.0) for x in "ABC"] + [(x, "Hub", 1.0) for x in "ABC"] + [("P", "Q", 1.0), ("Q", "R", 1.0), ("S", "S", 2.0)],
+    ],
+)
+def test_pagerank_matches_power_iteration(spark, edges):
     got = {r.node: r.score for r in graph.weighted_pagerank(spark.createDataFrame(edges, "src string, dst string, weight double")).collect()}
     names = sorted({x for e in edges for x in e[:2]})
     idx = {n: i for i, n in enumerate(names)}
