@@ -2,6 +2,7 @@ import csv
 import datetime as dt
 import gzip
 import io
+import time
 
 from pyspark.sql import functions as F
 
@@ -140,3 +141,12 @@ def test_run_report_and_backfill(spark, scratch):
     silver_rows = pipeline.backfill(spark, z, pipeline.Layout(scratch), "2025-03-10")
     assert silver_rows.count() == report[11].gold_rows
     assert silver_rows.filter(F.col("ingestion_date") == F.lit(dt.date(2025, 3, 1))).count() == 5
+
+
+def test_record_counts_take_time_in_proportion_to_the_file(spark):
+    # A made-up delivery of 20,000 records, every tenth of which is too short.
+    lines = ["short" if i % 10 == 0 else "Online;Nur Flug;Air A;202502;202503;1,5;2.25" for i in range(20_000)]
+    files = zone(spark, [(1, f"{ROOT}/Vertriebskanal_20250301.csv", T0, None, "\n".join([HEADER, *lines]).encode())])
+    began = time.monotonic()
+    assert L.with_record_counts(L.rate_files(files)).select("ok_rows", "err_rows").first()[:] == (18_000, 2_000)
+    assert time.monotonic() - began < 30
