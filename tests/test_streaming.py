@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,3 +99,13 @@ def test_intake_stream_survives_restarts(spark, scratch):
     metrics = {r.dataset: r for r in spark.read.parquet(f"{scratch}/metrics").collect()}
     assert (metrics["Vertriebskanal"].files, metrics["Vertriebskanal"].ok_rows, metrics["Vertriebskanal"].err_rows) == (4, 5, 4)
     assert (metrics["Airports"].files, metrics["Airports"].skipped_files) == (1, 1)
+
+
+def test_intake_of_a_long_file_takes_time_in_proportion_to_it(spark, scratch):
+    # A made-up delivery of 20,000 records.
+    body = (HEADER + "Online;Nur Flug;Air A;202502;202503;1;2\n" * 20_000).encode()
+    batch = arrivals(spark, [(1, f"{ROOT}/Vertriebskanal_20250301.csv", dt.datetime(2025, 3, 1, 8), body)])
+    layout, began = Layout(f"{scratch}/tables"), time.monotonic()
+    intake.intake_batch(batch.withColumn("seen_before", F.lit(False)), 0, layout, f"{scratch}/landing")
+    assert [(r.ok_rows, r.err_rows) for r in intake.read_intake_log(spark, layout).collect()] == [(20_000, 0)]
+    assert time.monotonic() - began < 60
