@@ -48,12 +48,17 @@ def write_clustered(df: DataFrame, path: str, by: str, max_records_per_file: int
 
 def replace_owned(rows: DataFrame, path: str, by: Sequence[str], owned: DataFrame, file_format: str = "parquet") -> None:
     """Replaces the partitions that ``owned`` names (a small table of partition values)
-    with ``rows``. Those without rows are emptied, which dynamic overwrite alone doesn't
-    do; all other partitions stay."""
+    with ``rows``. Those without rows are emptied if the table had any there, which dynamic
+    overwrite alone doesn't do; all other partitions stay."""
     by = list(by)
     rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
-    present = {tuple(v or None for v in r) for r in rows.select(*by).distinct().collect()}
-    empty_partitions(rows, path, by, {tuple(r) for r in owned.select(*by).distinct().collect()} - present, file_format)
+    values = lambda df: {tuple(v or None for v in r) for r in df.select(*by).distinct().collect()}
+    without = values(owned) - values(rows)
+    if without:
+        # Emptying one takes a job of its own, so only those are that hold rows.
+        stored = values(rows.sparkSession.read.format(file_format).schema(rows.schema).load(path))
+        # A table without any rows keeps one empty partition, which tells its columns.
+        empty_partitions(rows, path, by, without & stored if stored else list(without)[:1], file_format)
 
 
 def replace_partition(rows: DataFrame, path: str, by: Sequence[str], values: Sequence, file_format: str = "parquet") -> None:
