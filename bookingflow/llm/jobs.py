@@ -37,12 +37,17 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards of equal row counts, in uniformly random order."""
+    placed = shards.shuffle_into_shards(_table(spark, tables_dir, "documents"), SHARDS)
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = _table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).cast("long").alias("text_crc32")
+    return placed.select(
+        "doc_id",
+        (F.octet_length(raw) + 8).cast("long").alias("size"),
+        F.crc32(raw).cast("long").alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = shards.shuffle_into_shards(rows, SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

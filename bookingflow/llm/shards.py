@@ -16,7 +16,9 @@ from bookingflow.plans.workspace import written
 
 # numpy's own hypergeometric draws take fewer than 1e9 rows.
 ROWS_PER_DRAW = 500_000_000
-ROWS_PER_BLOCK = 200_000
+ROWS_PER_BLOCK = 20_000
+# Bits of the place in a partition in Spark's monotonically increasing ids.
+PLACE_BITS = 33
 
 
 def hypergeometric(rng, good: int, bad: int, draws: int) -> int:
@@ -67,49 +69,55 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in the shard,
     gapless from 0. Shard sizes differ by one at most.
 
-    Pass narrow rows, such as ids: they are written twice to the shared folder, so that
-    partitions stay as they were counted when an executor is lost. Columns named shard or
-    slot are replaced. Nulls, repeated rows and empty tables need no care.
+    Whole rows are stored once in the shared folder, with a number that their place is drawn
+    for, and exchanged once. Columns named shard or slot are replaced. Nulls, repeated rows
+    and empty tables need no care.
     """
     if shards < 1:
         raise ValueError("shards must be 1 or more")
     spark = rows.sparkSession
-    fixed = written(rows.drop("shard", "slot"), "shards").checkpoint()
-    counts = dict(fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    # The number holds the partition and the place in it, wherever the row is read from later.
+    fixed = written(rows.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "shards")
+    counts = dict(fixed.groupBy(F.shiftright("_row", PLACE_BITS).alias("p")).count().collect())
     matrix = communication_matrix([counts.get(i, 0) for i in range(max(counts, default=-1) + 1)], shards, seed)
     shared = spark.sparkContext.broadcast(matrix)  # a row for each partition
 
     def deal(batches):
         import numpy as np
         import pyarrow as pa
-        from pyspark import TaskContext
 
-        part = TaskContext.get().partitionId()
-        rng, labels, at = np.random.default_rng([seed, part]), None, 0
+        part, labels, order = None, None, None
         for batch in batches:
-            if labels is None:
-                labels = np.repeat(np.arange(shards, dtype=np.int32), shared.value[part])
-                rng.shuffle(labels)
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(labels[at : at + n]), pa.array(rng.integers(-(1 << 63), 1 << 63, n))], [*batch.schema.names, "shard", "_order"]
-            )
-            at += n
+            numbers = batch.column("_row").to_numpy()
+            parts, places = numbers >> PLACE_BITS, numbers & ((1 << PLACE_BITS) - 1)
+            shard, random = np.empty(len(numbers), np.int32), np.empty(len(numbers), np.int64)
+            for p in np.unique(parts):
+                if p != part:
+                    part, rng = p, np.random.default_rng([seed, p])
+                    labels = np.repeat(np.arange(shards, dtype=np.int32), shared.value[p])
+                    rng.shuffle(labels)
+                    order = rng.integers(-(1 << 63), (1 << 63) - 1, len(labels), endpoint=True)
+                own = parts == p
+                shard[own], random[own] = labels[places[own]], order[places[own]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard), pa.array(random)], [*batch.schema.names, "shard", "_order"])
 
     from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-    schema = StructType([*fixed.schema.fields, StructField("shard", IntegerType()), StructField("_order", LongType())])
-    dealt = written(fixed.mapInArrow(deal, schema), "shards")
     # A shard is ordered in blocks of the random order, so that no task sorts all of it.
     total = int(matrix.sum())
     bits = max(0, (total // shards // ROWS_PER_BLOCK).bit_length())
     block = F.shiftright("_order", 64 - bits).cast("int") if bits else F.lit(0)
-    dealt = dealt.withColumn("_block", block)
-    sizes = dealt.groupBy("shard", "_block").count()
-    before = sizes.select(
+
+    def placed(df: DataFrame) -> DataFrame:
+        schema = StructType([*df.schema.fields, StructField("shard", IntegerType()), StructField("_order", LongType())])
+        return df.mapInArrow(deal, schema).withColumn("_block", block)
+
+    sizes = placed(fixed.select("_row")).groupBy("shard", "_block").count()
+    before = F.broadcast(sizes.select(
         "shard", "_block", (F.sum("count").over(Window.partitionBy("shard").orderBy("_block")) - F.col("count")).alias("_before")
-    )
-    place = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_order"))
+    ))
+    place = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_order", "_row"))
+    dealt = placed(fixed)
     return dealt.withColumn("_place", place).join(before, ["shard", "_block"]).select(
-        *[F.col(f"`{c}`") for c in fixed.columns], "shard", (F.col("_before") + F.col("_place") - 1).alias("slot")
+        *[F.col(f"`{c}`") for c in fixed.columns if c != "_row"], "shard", (F.col("_before") + F.col("_place") - 1).alias("slot")
     )

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from bookingflow.llm import shards
+from bookingflow.llm import jobs, shards
 
 
 def test_every_row_lands_once(spark, monkeypatch):
@@ -39,3 +39,18 @@ def test_billions_of_rows_are_dealt_in_one_draw():
     m = shards.communication_matrix(parts, 3, 1)
     assert (m.sum(axis=1) == parts).all() and np.ptp(m.sum(axis=0)) <= 1
     assert (abs(m[0] - 10**12) < 5 * 10**6).all() and (m[0] != 10**12).any()
+
+
+def test_whole_documents_go_into_the_shards(spark, scratch, monkeypatch):
+    # Made-up documents.
+    spark.createDataFrame([(1, "one"), (2, None), (3, "drei ä")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    moved, shuffle = [], shards.shuffle_into_shards
+
+    def watched(rows, *args):
+        moved.extend(rows.columns)
+        return shuffle(rows, *args)
+
+    monkeypatch.setattr(shards, "shuffle_into_shards", watched)
+    found = jobs.shuffled_shards(spark, scratch).collect()
+    assert "text" in moved
+    assert sorted((r.doc_id, r.size) for r in found) == [(1, 11), (2, 8), (3, 15)]
