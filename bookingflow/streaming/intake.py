@@ -20,13 +20,14 @@ stopped stream restarts where it left off.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bookingflow.plans.pipeline import BRONZE_PARTITIONS, Layout
-from bookingflow.plans.workspace import written_path
+from bookingflow.plans.workspace import written, written_path
 from bookingflow.sources import landing as L
 from bookingflow.sources.sinks import overwrite_partitions, write_json_lines
 
@@ -113,15 +114,20 @@ def intake_batch(batch: DataFrame, batch_id: int, layout: Layout, landing_root:
     earliest = new.groupBy("path").agg(F.min(F.struct("arrived_at", "file_id")).alias("_first"))
     is_first = F.struct("arrived_at", "file_id").eqNullSafe(F.col("_first"))
     first = new.join(earliest, "path").filter(is_first).dropDuplicates(["path"]).select(*new.columns)
-    records = L.split_records(L.ok_files(first))
+    # Stored, so that all cores share the files and each is decoded once.
+    tasks = 4 * batch.sparkSession.sparkContext.defaultParallelism
+    ok = written(L.ok_files(written(first.repartition(tasks, "file_id"), "intake-new")).drop("content"), "intake-decoded")
+    records = L.split_records(ok).persist(StorageLevel.MEMORY_AND_DISK)
     own_file = F.concat(F.lit("f"), F.lower(F.hex(F.xxhash64("input_file")))).alias("file")
     by = [*BRONZE_PARTITIONS, "file"]
-    overwrite_partitions(L.bronze_rows(records).select(*BRONZE_PARTITIONS, own_file, "input_file", "fields"), layout.bronze, by)
-    write_json_lines(L.quarantine_rows(records).select(*BRONZE_PARTITIONS, own_file, "input_file", "raw_record"), layout.quarantine, by)
-    counts = L.with_record_counts(L.rate_files(first)).filter(F.col("status") == "ok").select(
-        "file_id", "path", "dataset", F.col("delivery_date").alias("ingestion_date"), "ok_rows", "err_rows", F.lit(batch_id).alias("batch_id")
-    )
-    overwrite_partitions(counts, log_path, "batch_id")
+    try:
+        overwrite_partitions(L.bronze_rows(records).select(*BRONZE_PARTITIONS, own_file, "input_file", "fields"), layout.bronze, by)
+        write_json_lines(L.quarantine_rows(records).select(*BRONZE_PARTITIONS, own_file, "input_file", "raw_record"), layout.quarantine, by)
+        counts = L.delivery_row_counts(records, ok).join(ok.select("file_id", "path"), "file_id")
+        counts = counts.select("file_id", "path", "dataset", "ingestion_date", "ok_rows", "err_rows", F.lit(batch_id).alias("batch_id"))
+        overwrite_partitions(counts, log_path, "batch_id")
+    finally:
+        records.unpersist()
 
 
 def start_ingest_new_deliveries(

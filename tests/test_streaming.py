@@ -109,3 +109,17 @@ def test_intake_of_a_long_file_takes_time_in_proportion_to_it(spark, scratch):
     intake.intake_batch(batch.withColumn("seen_before", F.lit(False)), 0, layout, f"{scratch}/landing")
     assert [(r.ok_rows, r.err_rows) for r in intake.read_intake_log(spark, layout).collect()] == [(20_000, 0)]
     assert time.monotonic() - began < 60
+
+
+def test_intake_decodes_a_batch_once(spark, scratch, monkeypatch):
+    # Made-up deliveries; the second has a malformed record.
+    good = HEADER + "Online;Nur Flug;Air A;202502;202503;1;2\n"
+    files = [(i, f"{ROOT}/Vertriebskanal_2025030{i}.csv", dt.datetime(2025, 3, i), text.encode()) for i, text in ((1, good), (2, good + "short\n"))]
+    batch = arrivals(spark, files).withColumn("seen_before", F.lit(False))
+    rate, calls = intake.L.rate_files, []
+    monkeypatch.setattr(intake.L, "rate_files", lambda landing: calls.append(1) or rate(landing))
+    layout = Layout(f"{scratch}/tables")
+    intake.intake_batch(batch, 0, layout, f"{scratch}/landing")
+    assert len(calls) == 1
+    log = intake.read_intake_log(spark, layout).orderBy("file_id").collect()
+    assert [(r.file_id, r.ok_rows, r.err_rows) for r in log] == [(1, 1, 0), (2, 1, 1)]
