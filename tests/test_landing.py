@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from bookingflow import jobs
 from bookingflow.operators import landing_reports
 from bookingflow.plans import pipeline, runs
 from bookingflow.sources import landing as L
@@ -150,3 +151,20 @@ def test_record_counts_take_time_in_proportion_to_the_file(spark):
     began = time.monotonic()
     assert L.with_record_counts(L.rate_files(files)).select("ok_rows", "err_rows").first()[:] == (18_000, 2_000)
     assert time.monotonic() - began < 30
+
+
+def test_records_without_quotes_split_like_others(spark):
+    texts = ["", ";", "a", ";a", "a;", "a;;b", " a ;\tb; ", "a\nb;c", ";;", 'a;"b;c";d', '"";x', 'a"b;c']
+    df = spark.createDataFrame([(t,) for t in texts], "record string")
+    by_pattern = F.transform(F.regexp_extract_all("record", F.lit(L.FIELD_PATTERN), 0), lambda f: F.nullif(L.unquote(f), F.lit("")))
+    for row in df.select("record", L.split_fields(F.col("record")).alias("got"), by_pattern.alias("want")).collect():
+        assert row.got == row.want, row.record
+
+
+def test_landed_files_are_rated_after_they_are_dealt_out(spark, scratch):
+    files = [(i, f"{ROOT}/Vertriebskanal_2025030{i}.csv", T0, None, len(GOOD), bytearray(GOOD.encode())) for i in range(1, 4)]
+    spark.createDataFrame(files, "file_id long, path string, arrived_at timestamp, declared_encoding string, byte_size long, content binary").write.parquet(f"{scratch}/landing_files.parquet")
+    zone, _ = jobs._landed(spark, scratch, "case")
+    rated = L.ok_files(zone)
+    assert "Exchange" not in rated._jdf.queryExecution().executedPlan().toString()
+    assert rated.count() == 3
