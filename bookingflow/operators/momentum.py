@@ -5,8 +5,11 @@ month) ordered by booking month. "Previous month" is the previous *row* in that
 whatever the gap, with ties broken by delivery date, file and the figures themselves so
 the result is deterministic when a slice and month is delivered twice.
 
+:func:`previous_in_order` moves rows once, to the task that sorts their slice.
+
 Skew. A single slice, or a group of repeated rows, may hold a large share of all rows.
-:func:`previous_in_order` therefore never sends a whole slice through one window task:
+Slices are counted first, and one of more than ``HOT_ROWS`` rows never goes through one
+window task as a whole:
 
 1. exact repeats are merged into one row with a count (partial aggregation, so a hot
    group of copies is combined before the shuffle);
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 
 from bookingflow.operators.columns import stamp_version
 
+# Rows of a slice that one task may sort.
+HOT_ROWS = 1 << 20
 # Rows one merged copy group expands to per generated chunk.
 COPY_CHUNK = 4096
 
@@ -76,11 +81,26 @@ def previous_in_order(
     ordered by ``segment`` then ``within`` (ascending, NULL first); NULL on a group's
     first row. Equivalent to ``lag(value) over (partition by group order by segment,
     within)``; see the module docstring for how skew is handled. ``group`` and
-    ``segment`` columns must be strings or dates.
+    ``segment`` columns must be strings or dates. Counting the groups runs a job that reads
+    the ``group`` columns of ``df``.
 
     Rows tied on the whole order are copies in every column used here, so which copy
     comes first does not change the result.
     """
+    # Groups that share a hash are counted together; that only makes them hot earlier.
+    group_hash = F.xxhash64(*group)
+    counts = df.groupBy(group_hash.alias("_group")).count()
+    hot = [r["_group"] for r in counts.filter(F.col("count") > HOT_ROWS).collect()]
+    order = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in (*segment, *within)])
+    lagged = lambda rows: rows.select("*", F.lag(value).over(order).alias(out))
+    if not hot:
+        return lagged(df)
+    in_hot = group_hash.isin(hot)
+    return lagged(df.filter(~in_hot)).unionByName(_previous_in_hot_groups(df.filter(in_hot), group, segment, within, value, out))
+
+
+def _previous_in_hot_groups(df: DataFrame, group: Sequence[str], segment: Sequence[str], within: Sequence[str], value: str, out: str) -> DataFrame:
+    """:func:`previous_in_order` for groups of any size, by segments."""
     cols = df.columns
     group, segment, within = list(group), list(segment), list(within)
     gkeys = [f"_g{i}" for i in range(len(group))]
@@ -153,6 +173,11 @@ def month_over_month(silver: DataFrame, run_id: str) -> DataFrame:
     ``ingestion_date`` is used to order ties when present; the result carries the gold
     columns only.
     """
+    return revenue_changes(with_previous_revenue(silver), run_id)
+
+
+def with_previous_revenue(silver: DataFrame) -> DataFrame:
+    """The silver channel rows with ``_prev_rev``, the revenue of the row before in their slice."""
     segment = [c for c in CHANNEL_SEGMENT if c in silver.columns]
     base_cols = [
         "vertriebskanal",
@@ -164,9 +189,13 @@ def month_over_month(silver: DataFrame, run_id: str) -> DataFrame:
         "erloeswert_tsd_eur",
         "input_file",
     ] + (["ingestion_date"] if "ingestion_date" in silver.columns else [])
-    with_prev = previous_in_order(
-        silver.select(*base_cols), CHANNEL_SLICE, segment, CHANNEL_WITHIN, "erloeswert_tsd_eur", "_prev_rev"
-    )
+    found = previous_in_order(silver.select(*base_cols), CHANNEL_SLICE, segment, CHANNEL_WITHIN, "erloeswert_tsd_eur", "_prev_rev")
+    return found.drop("ingestion_date")
+
+
+def revenue_changes(with_prev: DataFrame, run_id: str) -> DataFrame:
+    """The gold rows of :func:`with_previous_revenue`. These are wider, so rows that are still
+    to be moved are moved before."""
     out = with_prev.select(
         "vertriebskanal",
         "produkttyp",

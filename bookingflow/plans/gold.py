@@ -26,9 +26,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from bookingflow.operators.momentum import CHANNEL_SLICE, GOLD_COLUMNS, month_over_month, null_safe_join_on
+from bookingflow.operators.momentum import CHANNEL_SLICE, GOLD_COLUMNS, month_over_month, null_safe_join_on, revenue_changes, with_previous_revenue
 from bookingflow.plans.workspace import written
-from bookingflow.sources.sinks import BLANK_PARTITION, empty_partitions, marked_blanks, overwrite_partitions, read_partitioned, replace_owned, write_clustered
+from bookingflow.sources.sinks import BLANK_PARTITION, clustered, empty_partitions, marked_blanks, overwrite_partitions, read_partitioned, replace_owned
 
 log = logging.getLogger(__name__)
 
@@ -90,15 +90,16 @@ def build_gold(
     empty_lost_months: bool = False,
 ) -> GoldRun:
     """Recomputes the fact from the whole silver history and writes it partitioned by
-    ``buchungsmonat``: one write task per booking month, replacing the months present and
-    keeping the others, or emptying months that the history lost.
+    ``buchungsmonat``: one write task per booking month, or several for a large one, replacing
+    the months present and keeping the others, or emptying months that the history lost.
 
     The gold row count is observed during the write (no second pass) and equals the
     history's row count. It is logged and stored for each run id beside the table, see
     :func:`read_run_metrics`."""
-    gold = month_over_month(history, run_id)
+    gold = revenue_changes(clustered(with_previous_revenue(history), "buchungsmonat"), run_id)
     obs = Observation("gold")
-    write_clustered(gold.observe(obs, F.count(F.lit(1)).alias("rows")), gold_path, "buchungsmonat", max_records_per_file)
+    counted = gold.observe(obs, F.count(F.lit(1)).alias("rows"))
+    overwrite_partitions(marked_blanks(counted, "buchungsmonat"), gold_path, "buchungsmonat", max_records_per_file)
     if empty_lost_months:
         months = lambda rows: {r[0] or None for r in rows.select("buchungsmonat").distinct().collect()}
         lost = months(read_gold(spark, gold_path)) - months(history)
@@ -237,6 +238,6 @@ def latest_change_feed(history: DataFrame) -> DataFrame:
     touches can't change, so only these are computed, before and after."""
     latest = history.agg(F.max("ingestion_date")).first()[0]
     newest = history.filter(F.col("ingestion_date") == F.lit(latest)).select(*CHANNEL_SLICE).distinct()
-    part = history.join(newest, null_safe_join_on(history, newest, CHANNEL_SLICE), "left_semi")
+    part = written(history.join(newest, null_safe_join_on(history, newest, CHANNEL_SLICE), "left_semi"), "change-feed")
     before = part.filter(F.col("ingestion_date") < F.lit(latest))
     return change_feed(month_over_month(before, ""), month_over_month(part, ""))

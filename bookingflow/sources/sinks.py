@@ -39,11 +39,10 @@ def read_partitioned(spark: SparkSession, schema: StructType, path: str, by: str
     return stored.withColumn(by, F.coalesce(by, BLANK_PARTITION)).select(*schema.names)
 
 
-def write_clustered(df: DataFrame, path: str, by: str, max_records_per_file: int | None = None) -> None:
-    """Shuffles on ``by`` so each partition value is written by one task, then replaces the
-    partition values present. ``max_records_per_file`` splits large values into several
-    files of that task."""
-    overwrite_partitions(marked_blanks(df, by).repartition(by), path, by, max_records_per_file)
+def clustered(df: DataFrame, by: str) -> DataFrame:
+    """Rows moved so that each value of ``by`` is written by one task, or by several if it has
+    many rows: Spark keeps tasks near its advisory partition size."""
+    return df.hint("rebalance", by)
 
 
 def replace_owned(rows: DataFrame, path: str, by: Sequence[str], owned: DataFrame, file_format: str = "parquet") -> None:

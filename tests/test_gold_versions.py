@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bookingflow.operators.momentum import month_over_month
 from bookingflow.plans import gold, silver
+from bookingflow.sources.sinks import clustered
 
 DAYS = [dt.date(2025, m, 1) for m in range(1, 6)]
 
@@ -86,3 +87,15 @@ def test_an_audit_shows_what_a_refresh_wrote(spark, history, scratch):
     assert [m for m, r in found.items() if r.rewritten] == [m for m, r in found.items() if r.refreshed_rows] == ["202502"]
     assert found["202502"].data_versions == ["2025-04-01", "2025-05-01"] and found["202502"].refreshed_rows == 1
     assert all(r.rewritten for r in gold.partition_audit(spark, path).collect())
+
+
+def test_a_large_month_is_shared_out_to_several_tasks(spark, scratch):
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit("202501").alias("month"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    try:
+        spark.conf.set(size, "256k")
+        clustered(rows, "month").write.parquet(f"{scratch}/rows")
+    finally:
+        spark.conf.unset(size)
+    files = spark.read.parquet(f"{scratch}/rows").groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and sum(r["count"] for r in files) == 40_000

@@ -97,6 +97,18 @@ def test_equals_plain_window_lag(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_slices_too_large_for_one_task_change_alike(spark, monkeypatch):
+    silver = _random_silver(spark, 400, 11)
+    plain = momentum.month_over_month(silver, "r")
+    sizes = [r[0] for r in silver.groupBy(*momentum.CHANNEL_SLICE).count().select("count").collect()]
+    monkeypatch.setattr(momentum, "HOT_ROWS", sorted(sizes)[len(sizes) // 2])
+    mixed = momentum.month_over_month(silver, "r")
+    monkeypatch.setattr(momentum, "HOT_ROWS", 0)
+    for other in (mixed, momentum.month_over_month(silver, "r")):
+        assert other.count() == silver.count()
+        assert other.exceptAll(plain).count() == 0 and plain.exceptAll(other).count() == 0
+
+
 def test_large_copy_group_is_expanded_exactly(spark, monkeypatch):
     monkeypatch.setattr(momentum, "COPY_CHUNK", 3)
     rows = [("A", "p", "x", "202501", "202506", d("1"), d("2.000"), "f")] * 10 + [("A", "p", "x", "202502", "202506", d("1"), d("5.000"), "f")]
@@ -142,3 +154,10 @@ def test_plan_scans_once_and_shuffles_three_times(spark, scratch):
     plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     shuffles = [line for line in plan.split("\n") if " Exchange " in line and "ReusedExchange" not in line]
     assert plan.count("Scan parquet") == 1 and len(shuffles) <= 3, plan
+
+
+def test_rows_of_ordinary_slices_are_moved_once(spark, scratch):
+    _random_silver(spark, 400, 5).write.parquet(f"{scratch}/silver")
+    out = momentum.month_over_month(spark.read.parquet(f"{scratch}/silver"), "r")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1, plan
