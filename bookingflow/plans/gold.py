@@ -138,7 +138,7 @@ def refresh_slices(spark: SparkSession, history: DataFrame, touched: DataFrame,
     emptied. All other months stay as they are. Returns the recomputed rows.
     """
     touched = written(touched.select(*CHANNEL_SLICE).distinct(), "gold-refresh")
-    part = history.join(touched, null_safe_join_on(history, touched, CHANNEL_SLICE), "left_semi")
+    part = written(history.join(touched, null_safe_join_on(history, touched, CHANNEL_SLICE), "left_semi"), "gold-refresh")
     fresh = written(month_over_month(part, run_id), "gold-refresh")
     # Blank and NULL months share a folder, so one is never rewritten without the other.
     folder = F.nullif("buchungsmonat", F.lit("")).alias("_month")
@@ -148,9 +148,9 @@ def refresh_slices(spark: SparkSession, history: DataFrame, touched: DataFrame,
     keep = old.join(months, null_safe_join_on(old, months, ["_month"]), "left_semi").drop("_month")
     keep = keep.join(touched, null_safe_join_on(keep, touched, CHANNEL_SLICE), "left_anti")
     # These rows are read from gold itself, so they are stored before gold is overwritten.
-    rewritten = written(keep.unionByName(fresh), "gold-refresh")
+    rewritten = written(clustered(keep.unionByName(fresh), "buchungsmonat"), "gold-refresh")
     owned = months.withColumnRenamed("_month", "buchungsmonat")
-    replace_owned(marked_blanks(rewritten, "buchungsmonat").repartition("buchungsmonat"), gold_path, ["buchungsmonat"], owned)
+    replace_owned(marked_blanks(rewritten, "buchungsmonat"), gold_path, ["buchungsmonat"], owned)
     return fresh
 
 
