@@ -78,6 +78,13 @@ def test_silver_rerun_replaces_only_its_date(spark, scratch):
     assert got == [("C", D1)]
 
 
+def test_alike_rows_of_a_date_are_stored_together(spark, scratch):
+    rows = [(c, "p", a, "202501", "202502", "1", "1", D1, "f1") for a in "yxz" for c in "BAC"]
+    silver.write_silver(spark, silver.silver_sales_channel(bronze_rows(spark, rows).coalesce(1)), f"{scratch}/silver")
+    stored = [(r.vertriebskanal, r.fluggesellschaft) for r in spark.read.parquet(f"{scratch}/silver").collect()]
+    assert stored == sorted(stored) and len(stored) == len(rows)
+
+
 def test_gold_build_and_incremental_refresh(spark, scratch):
     rows = [
         ("A", "p", "x", "202501", "202506", "1", "10", D1, "f1"),
