@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookingflow.operators.momentum import CHANNEL_SLICE
 from bookingflow.plans import gold as gold_plan
 from bookingflow.plans import silver as silver_plan
 from bookingflow.sources.sinks import overwrite_partitions
@@ -38,7 +39,10 @@ def refresh_batch(batch: DataFrame, batch_id: int, silver_path: str, gold_path:
         return
     # One partition for each delivered file, so that feeds don't replace each other.
     delivery = F.concat(F.lit("d"), F.lower(F.hex(F.xxhash64("input_file"))))
-    overwrite_partitions(rows.withColumn("delivery", delivery), silver_path, ["ingestion_date", "delivery"])
+    parts = ["ingestion_date", "delivery"]
+    # Neighbours are alike then, and take less room when gold is built.
+    alike = rows.withColumn("delivery", delivery).sortWithinPartitions(*parts, *CHANNEL_SLICE)
+    overwrite_partitions(alike, silver_path, parts)
     history = gold_plan.read_history(spark, silver_path)
     latest = history.agg(F.max("ingestion_date")).collect()[0][0]
     gold_plan.build_gold(spark, history, gold_path, latest.isoformat())

@@ -123,3 +123,12 @@ def test_intake_decodes_a_batch_once(spark, scratch, monkeypatch):
     assert len(calls) == 1
     log = intake.read_intake_log(spark, layout).orderBy("file_id").collect()
     assert [(r.file_id, r.ok_rows, r.err_rows) for r in log] == [(1, 1, 0), (2, 1, 1)]
+
+
+def test_gold_stream_stores_alike_rows_together(spark, scratch):
+    day = dt.date(2025, 2, 3)
+    rows = [(c, "p", a, "202501", "202502", "1", "1", day, "f1") for a in "yxz" for c in "BAC"]
+    batch = spark.createDataFrame(rows, gold_stream.CHANNEL_BRONZE_SCHEMA).coalesce(1)
+    gold_stream.refresh_batch(batch, 0, f"{scratch}/silver", f"{scratch}/gold")
+    stored = [(r.vertriebskanal, r.fluggesellschaft) for r in spark.read.parquet(f"{scratch}/silver").collect()]
+    assert stored == sorted(stored) and len(stored) == len(rows)
