@@ -20,7 +20,7 @@ def test_reports_equal_their_sql(spark, tables_dir, report, sql):
     found = jobs.channel_snapshot(spark, tables_dir)
     # Few groups, so that most have figures for both years; one product has no name.
     found = found.replace({"Hotel": None}, subset="produkttyp").persist()
-    snapshot = found.toPandas()
+    snapshot = found.toArrow()  # with the types of the columns, which would be guessed from some rows of pandas
     got = rows_of(report(found).collect())
     want = rows_of(duckdb.sql(sql).fetchall())
     assert len(got) == len(want) > 20 and len(snapshot)
